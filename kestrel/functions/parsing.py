@@ -55,7 +55,9 @@ def parse_decimal(c) -> Column:
 
 
 def parse_int_toward_zero(c) -> Column:
-    """Integer part (toward zero) of plain-decimal text; null when outside the 32-bit range."""
-    d = parse_decimal(c)
-    whole = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-    return F.when((whole >= INT_MIN) & (whole <= INT_MAX), whole.cast("int"))
+    """Integer part (toward zero) of plain-decimal text; null when outside the 32-bit range.
+
+    ``try_cast`` from double to int truncates toward zero and gives null when the
+    integer part does not fit, in any ANSI mode.
+    """
+    return parse_decimal(c).try_cast("int")

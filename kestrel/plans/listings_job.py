@@ -197,7 +197,7 @@ FROM checked WHERE reason IS NOT NULL
 
 def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned prices in 50 equal-width bins."""
-    return P.histogram(listings_clean_scaled(spark, folder), "Price", bins=50)
+    return P.histogram(clean_table(spark, folder), "Price", bins=50)
 
 
 def _histogram_sql(source: str, column: str) -> str:
@@ -226,7 +226,7 @@ def power_scaled_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_density(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian kernel density of cleaned prices on 200 points."""
-    return P.kernel_density(listings_clean_scaled(spark, folder), "Price", points=200, bins=50)
+    return P.kernel_density(clean_table(spark, folder), "Price", points=200, bins=50)
 
 
 PRICE_DENSITY_SQL = PARSED_LISTINGS_SQL + """
