@@ -7,7 +7,7 @@ from kestrel.functions.forest import load_forest
 from kestrel.operators import requests as Q
 from kestrel.plans import scoring_job as S
 from kestrel.sources.tables import forest_nodes, scoring_requests
-from tests.request_reference import FEATURES, classify
+from tests.request_decoder import FEATURES, classify
 
 
 def _expected(spark, folder):
@@ -27,7 +27,7 @@ def expected(spark, sf001):
     return _expected(spark, sf001)
 
 
-def test_rejection_reasons_match_reference(spark, sf001, expected):
+def test_rejection_reasons_match_python_decoder(spark, sf001, expected):
     got = {(r.request_id, r.received_at): r.reason
            for r in S.request_rejections(spark, sf001).collect()}
     want = {k: v[0] for k, v in expected.items() if v[0] is not None}
