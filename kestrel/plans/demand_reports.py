@@ -387,3 +387,31 @@ def hourly_orders_quantiles_approx(spark: SparkSession, folder: str,
 def late_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reports received more than two hours after their interval start (batch form)."""
     return D.late_reports(typed_demand(spark, folder))
+
+
+def typed_with_day(raw: DataFrame) -> DataFrame:
+    """Typed reports plus ``day``, the date of ``datetime`` (the table's partition column)."""
+    return D.typed_reports(raw).withColumn("day", F.to_date("datetime"))
+
+
+def demand_ingest_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid reports typed for the partitioned report table, with their day."""
+    return typed_with_day(taxi_demand(spark, folder))
+
+
+DEMAND_INGEST_TYPED_SQL = TYPED_DEMAND_SQL + """
+SELECT zone_id, datetime, num_orders, received_at, CAST(datetime AS DATE) AS day FROM valid
+"""
+
+
+def run_demand_ingest(spark: SparkSession, input_csv, table: str, quarantine: str) -> dict:
+    """Load raw report CSV files into a table partitioned by day, quarantining bad times.
+
+    The CSV is read with a header and a declared schema.  Both outputs are replaced on
+    every run, so a rerun over the same files leaves the same tables.
+    """
+    from kestrel.sources.csv import read_demand_csv
+    raw = read_demand_csv(spark, input_csv)
+    typed_with_day(raw).write.mode("overwrite").partitionBy("day").parquet(table)
+    D.quarantined_reports(raw).write.mode("overwrite").parquet(quarantine)
+    return {"table": table, "quarantine": quarantine}

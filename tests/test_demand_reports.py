@@ -24,3 +24,23 @@ def test_report_matches_sql(spark, sf001, name):
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     df = getattr(R, name)(spark, odd)
     assert_matches(df, odd, getattr(R, name.upper() + "_SQL"))
+
+
+def test_ingest_matches_sql(spark, sf001):
+    assert_matches(R.demand_ingest_typed(spark, sf001), sf001, R.DEMAND_INGEST_TYPED_SQL)
+
+
+def test_ingest_job_partitions_quarantines_and_replaces(spark, sf001, tmp_folder):
+    import os
+    raw = spark.read.parquet(os.path.join(sf001, "taxi_demand.parquet"))
+    src = os.path.join(tmp_folder, "csv")
+    raw.coalesce(1).write.option("header", "true") \
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(src)
+    table, quarantine = os.path.join(tmp_folder, "t"), os.path.join(tmp_folder, "q")
+    for _ in range(2):
+        R.run_demand_ingest(spark, src, table, quarantine)
+    typed = spark.read.parquet(table)
+    bad = spark.read.parquet(quarantine)
+    assert typed.count() + bad.count() == raw.count()
+    assert any(name.startswith("day=") for name in os.listdir(table))
+    assert typed.count() == R.demand_ingest_typed(spark, sf001).count()

@@ -103,3 +103,18 @@ def test_shapes_and_edge_bodies(spark):
     first = [[getattr(x, f) for f in FEATURES] for x in got[0].rows]
     for i in range(1, 5):
         assert [[getattr(x, f) for f in FEATURES] for x in got[i].rows] == first
+
+
+def test_forest_feature_usage_matches_sql(spark, sf001):
+    from tests.oracle import assert_matches
+    assert_matches(S.forest_feature_usage(spark, sf001), sf001, S.FOREST_FEATURE_USAGE_SQL)
+
+
+def test_compiled_forest_equals_tree_walk(spark, sf001):
+    from kestrel.functions.forest import forest_expression
+    forest = load_forest(forest_nodes(spark, sf001))
+    rows = [{f: float((i * 7 + j * 13) % 150) for j, f in enumerate(FEATURES)} for i in range(40)]
+    df = spark.createDataFrame([tuple(r[f] for f in FEATURES) for r in rows],
+                               ", ".join(f"{f} double" for f in FEATURES))
+    got = [r[0] for r in df.select(forest_expression(forest)).collect()]
+    assert got == pytest.approx([forest.predict_one(r) for r in rows], rel=1e-12)
