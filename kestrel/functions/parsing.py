@@ -17,9 +17,6 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-
 # A plain decimal: optional sign, digits, optional point followed by digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
