@@ -118,3 +118,12 @@ def test_compiled_forest_equals_tree_walk(spark, sf001):
                                ", ".join(f"{f} double" for f in FEATURES))
     got = [r[0] for r in df.select(forest_expression(forest)).collect()]
     assert got == pytest.approx([forest.predict_one(r) for r in rows], rel=1e-12)
+
+
+def test_streamed_answers_equal_batch_answers(spark, sf001):
+    from kestrel.plans import stream_reports
+    from tests.oracle import normalized
+    streamed = stream_reports.stream_score_requests(spark, sf001).collect()
+    batch = S.score_requests(spark, sf001).collect()
+    assert normalized(streamed) == normalized(batch)
+    assert len(batch) == scoring_requests(spark, sf001).count()
