@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.similarity_join import join_similar_texts
 from kestrel.llm.substring_dedup import remove_repeated_passages
 
 
@@ -17,3 +18,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = remove_repeated_passages(_table(spark, folder, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"),
                        F.size("factors").cast("long").alias("n_factors"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a 4-word-shingle similarity of at least 0.85."""
+    return join_similar_texts(_table(spark, folder, "documents"), shingle_words=4, percent=85)
