@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.exact_dedup import exact_copies
+from kestrel.llm.line_dedup import remove_repeated_lines
+from kestrel.llm.mixing import MixPlan, fit_domains, fit_rates, with_rates
+from kestrel.llm.packing import pack_texts
+from kestrel.llm.personal_data import KINDS, find_personal_data, fit_field, pattern_labels
+from kestrel.llm.quality_rules import MEASURES, choose_cutoffs, judge, measure_texts
 from kestrel.llm.similarity_join import join_similar_texts
 from kestrel.llm.substring_dedup import remove_repeated_passages
+from kestrel.llm.tables import stored
+from kestrel.llm.token_counts import count_tokens
+from kestrel.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+
+#: Share of the tokens that each language gets in the training mix.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +35,78 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a 4-word-shingle similarity of at least 0.85."""
     return join_similar_texts(_table(spark, folder, "documents"), shingle_words=4, percent=85)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of each document and whether the rules keep it.
+
+    Cutoffs are chosen per language on the labelled documents, so that good ones are rarely rejected.
+    """
+    measured = stored(measure_texts(_table(spark, folder, "documents").select("doc_id", "lang", "text")), "measures")
+    labelled = measured.join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    judged = judge(measured, choose_cutoffs(labelled, "lang"), "lang")
+    return judged.select("doc_id", *MEASURES, "base_failed", "kept")
+
+
+def mix_by_language(documents: DataFrame) -> MixPlan:
+    """Fit rates that bring the tokens per language to their weights; languages are recognised from the texts."""
+    return fit_rates(documents, fit_domains(documents, "lang", list(LANGUAGE_WEIGHTS)), LANGUAGE_WEIGHTS)
+
+
+def language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that languages reach their share of the training tokens."""
+    documents = _table(spark, folder, "documents")
+    mixed = with_rates(documents.select("doc_id", "text"), mix_by_language(documents))
+    return mixed.select("doc_id", "n_tokens", "rate", "copies")
+
+
+def _span_text(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of e-mail addresses, IP addresses, card and phone numbers in each document."""
+    documents = _table(spark, folder, "documents")
+    found = find_personal_data(documents, fit_field(pattern_labels(documents)))
+    kinds = F.array(*map(F.lit, KINDS))
+    ordered = F.array_sort(F.transform(F.concat("found", "added"), lambda s: F.struct(
+        s["start"], F.array_position(kinds, s["kind"]).alias("order"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return found.select(
+        "doc_id", *[F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(F.encode(_span_text(F.col("found")), "UTF-8"), 256).alias("base_sha256"), _span_text(ordered).alias("spans"))
+
+
+def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stands for each group of identical texts: the one with the largest identifier."""
+    return exact_copies(_table(spark, folder, "documents"), keep="largest")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and whether it exceeds a context of 2048."""
+    return count_tokens(_table(spark, folder, "documents")).withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that lie in three consecutive lines found earlier."""
+    return remove_repeated_lines(_table(spark, folder, "documents"), window=3)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the labelled documents, but for the fifth that is held out to measure the model."""
+    return fit_toxicity(documents, labels.filter(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; ``held_out`` marks those whose labels the model never saw."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(documents, toxicity_model(documents, _table(spark, folder, "labels")))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document's tokens in training sequences of 1024."""
+    return pack_texts(_table(spark, folder, "documents"), window=1024)
