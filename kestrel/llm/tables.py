@@ -23,3 +23,22 @@ def text_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
 
 
+
+
+#: Bits of the membership table of ``likely_rows``; as packed rows it takes 4 MB at any scale.
+MEMBER_BITS = 1 << 24
+
+
+def likely_rows(frame: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Rows of ``frame`` whose ``column`` may occur in ``wanted``: a join's large side before its shuffle.
+
+    A broadcast bit table of fixed size tells most others apart.  Rows it lets through by chance fall out
+    in the join that must follow.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(MEMBER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    word = F.floor(place / 64).cast("int")
+    members = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    named = frame.select(F.struct("*").alias("row"), word.alias("own_word"), bit.alias("own_bit"))
+    return (named.join(members, F.col("own_word") == F.col("word"))
+            .filter(F.col("bits").bitwiseAND(F.col("own_bit")) != 0).select("row.*"))
