@@ -64,6 +64,10 @@ def _span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Places of e-mail addresses, IP addresses, card and phone numbers in each document."""
     documents = _table(spark, folder, "documents")
@@ -72,7 +76,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     ordered = F.array_sort(F.transform(F.concat("found", "added"), lambda s: F.struct(
         s["start"], F.array_position(kinds, s["kind"]).alias("order"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return found.select(
-        "doc_id", *[F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        "doc_id", *[_number_of(kind) for kind in KINDS],
         F.sha2(F.encode(_span_text(F.col("found")), "UTF-8"), 256).alias("base_sha256"), _span_text(ordered).alias("spans"))
 
 

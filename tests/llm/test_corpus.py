@@ -1,11 +1,13 @@
 """The reports and the pipeline over the small tables, and over tables with nulls and repeats."""
 
+import hashlib
 import zlib
 
 import pytest
 
 import corpus_pipeline
 from kestrel.llm import queries
+from kestrel.llm.personal_data import KINDS, pattern_spans
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -39,3 +41,13 @@ def test_pipeline(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     assert packed.groupBy("sequence_id").sum("length").filter("`sum(length)` > 1024").isEmpty()
     assert 0.5 * docs.count() < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_personal_data_columns(spark, odd):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    for row in queries.personal_data(spark, odd).collect():
+        spans = pattern_spans(texts[row.doc_id])
+        written = [f"{kind}:{start}:{end}" for kind, start, end in spans]
+        assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == kind for s in spans) for kind in KINDS]
+        assert set(written) <= set(row.spans.split(","))
