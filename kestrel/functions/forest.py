@@ -1,26 +1,26 @@
-"""Regression forest stored one row per node, compiled to a Spark expression.
+"""Regression forest stored one row per node, scored in Arrow batches.
 
-The stored forest is small and fixed (tens of trees, about a thousand nodes), so
-it is read once per job, checked against a size bound, and turned into nested
-``CASE WHEN`` expressions: one per tree, averaged.  Scoring is then an ordinary
-projection inside whole-stage code generation, with no Python in the row path
-and no join, and works equally on columns or on fields inside arrays.
+The stored forest is read once per job, laid out as flat arrays and sent to the
+workers with the scoring function.  A batch of rows walks each tree together, one
+level per step, so a forest of any number of trees takes the same path.
 
 Traversal rule: start at node 0; at an inner node go to ``left_child`` when the
-row's value of ``feature`` is at most ``threshold``, else to ``right_child``;
-the tree's answer is the ``value`` of the leaf reached.
+row's value of ``feature`` is at most ``threshold``, else (a null value too) to
+``right_child``; the tree's answer is the ``value`` of the leaf reached.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest forest compiled into an expression; bigger models belong in MLlib.
-MAX_FOREST_NODES = 100_000
+# Feature rows that walk the trees together; bounds the memory of long requests.
+ROWS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class Forest:
         return max(walk(t, 0, 0) for t in self.trees.values())
 
     def predict_one(self, row: Mapping[str, float]) -> float:
-        """Plain-Python prediction of one row, used to check the compiled expression."""
+        """Plain-Python prediction of one row, used to check the batch scoring."""
         total = 0.0
         for tree in self.trees.values():
             n = tree[0]
@@ -63,11 +63,8 @@ class Forest:
         return total / len(self.trees)
 
 
-def load_forest(nodes: DataFrame, max_nodes: int = MAX_FOREST_NODES) -> Forest:
-    """Read the node table once; refuse a forest larger than ``max_nodes``."""
-    count = nodes.count()
-    if count > max_nodes:
-        raise ValueError(f"forest has {count} nodes; at most {max_nodes} are compiled")
+def load_forest(nodes: DataFrame) -> Forest:
+    """Read the node table once; a model is as large as it was trained, not as the data."""
     trees: dict[int, dict[int, Node]] = {}
     cols = ["tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "value"]
     for r in nodes.select(*cols).collect():
@@ -90,24 +87,59 @@ def forest_checked(forest: Forest) -> Forest:
     return forest
 
 
-def _tree_expr(tree: dict[int, Node], i: int, value_of: Callable[[str], Column]) -> Column:
-    n = tree[i]
-    if n.feature is None:
-        return F.lit(float(n.value))
-    left = _tree_expr(tree, n.left, value_of)
-    right = _tree_expr(tree, n.right, value_of)
-    return F.when(value_of(n.feature) <= F.lit(float(n.threshold)), left).otherwise(right)
-
-
-def forest_expression(forest: Forest, value_of: Callable[[str], Column] | None = None) -> Column:
-    """Mean leaf value over all trees for the row given by ``value_of(feature)``.
-
-    ``value_of`` maps a feature name to a Column (default: the column of that name),
-    so the same forest scores flat rows or struct fields inside a higher-order function.
-    """
-    value_of = value_of or F.col
-    trees = [_tree_expr(t, 0, value_of) for _, t in sorted(forest.trees.items())]
-    total = trees[0]
-    for t in trees[1:]:
-        total = total + t
-    return total / F.lit(float(len(trees)))
+class _FlatForest:
+    """All nodes in arrays: a leaf is its own child, so rows that arrived stay there."""
+
+    def __init__(self, forest: Forest, features: Sequence[str]):
+        place = {(t, n): i for i, (t, n) in enumerate(
+            (t, n) for t, tree in sorted(forest.trees.items()) for n in sorted(tree))}
+        nodes = [forest.trees[t][n] for t, n in place]
+        self.roots = [place[t, 0] for t in sorted(forest.trees)]
+        self.depth = forest.depth()
+        self.feature = np.array([features.index(n.feature) if n.feature else 0 for n in nodes])
+        self.threshold = np.array([n.threshold if n.feature else 0.0 for n in nodes])
+        self.value = np.array([0.0 if n.feature else n.value for n in nodes])
+        self.left = np.array([place[t, n.left] if n.feature else i
+                              for ((t, _), i), n in zip(place.items(), nodes)])
+        self.right = np.array([place[t, n.right] if n.feature else i
+                               for ((t, _), i), n in zip(place.items(), nodes)])
+
+    def predict(self, columns: Sequence[pa.Array]) -> np.ndarray:
+        values = np.stack([c.cast(pa.float64()).to_numpy(zero_copy_only=False) for c in columns])
+        parts = [self._walk(values[:, low:low + ROWS_AT_ONCE])
+                 for low in range(0, values.shape[1], ROWS_AT_ONCE)]
+        return np.concatenate(parts) if parts else np.zeros(0)
+
+    def _walk(self, values: np.ndarray) -> np.ndarray:
+        rows, total = np.arange(values.shape[1]), np.zeros(values.shape[1])
+        for root in self.roots:
+            at = np.full(values.shape[1], root)
+            for _ in range(self.depth):
+                low = values[self.feature[at], rows] <= self.threshold[at]
+                at = np.where(low, self.left[at], self.right[at])
+            total += self.value[at]
+        return total / len(self.roots)
+
+
+def forest_prediction(forest: Forest) -> Column:
+    """Mean leaf value over all trees for the row's columns named as the features."""
+    flat = _FlatForest(forest, forest.features)
+
+    def predict(*columns: pa.Array) -> pa.Array:
+        return pa.array(flat.predict(columns))
+
+    return F.arrow_udf(predict, "double")(*forest.features)
+
+
+def forest_predictions(forest: Forest, rows: Column) -> Column:
+    """An array of predictions for an array of feature structs, in its order; null for null."""
+    flat = _FlatForest(forest, forest.features)
+
+    def predict(batch: pa.Array) -> pa.Array:
+        sizes = batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        structs = batch.flatten()
+        found = flat.predict([structs.field(name) for name in forest.features])
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(found), mask=batch.is_null())
+
+    return F.arrow_udf(predict, "array<double>")(rows)

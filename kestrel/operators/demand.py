@@ -8,7 +8,9 @@ each time unless a report says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.calendar import (
@@ -36,10 +38,15 @@ def quarantined_reports(raw: DataFrame) -> DataFrame:
     return raw.where(~is_valid_timestamp(F.col("datetime")))
 
 
-def with_series_position(typed: DataFrame, size_col: str | None = "_series_size") -> DataFrame:
-    """Dense position of every typed report within its zone series (see ``series``)."""
+def with_series_position(typed: DataFrame, size_col: str | None = "_series_size",
+                         bucket: Callable[[str], Column] = hour_start) -> DataFrame:
+    """Dense position of every typed report within its zone series (see ``series``).
+
+    One task sorts the reports that a zone has in one ``bucket`` of time; a busier
+    zone needs a finer one, and the positions stay the same.
+    """
     return with_position(
-        typed, SERIES_KEY, series_order(), F.to_date("datetime"), size_col=size_col
+        typed, SERIES_KEY, series_order(), bucket("datetime"), size_col=size_col
     )
 
 

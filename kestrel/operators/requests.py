@@ -2,10 +2,9 @@
 
 Every request row is handled on its own, inside one projection: the body is
 parsed (JSON through Spark's ``VARIANT`` type, CSV through ``split``), validated
-and turned into an array of feature structs in body order.  Scoring maps that
-array with a compiled forest expression and encoding turns it back into text,
-so answering a request needs no shuffle and no Python, and a request with
-thousands of rows stays one row.
+and turned into an array of feature structs in body order.  The forest scores
+that array and encoding turns it back into text, so answering a request needs no
+shuffle, and a request with thousands of rows stays one row.
 
 JSON shapes accepted (names exactly the nine features, every value a number):
 a list of records; an object of equal-length column lists; an object of columns
@@ -22,7 +21,7 @@ non-numeric value) and, for JSON, ``accept``.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +31,12 @@ FEATURES = ["month", "day", "day_of_week", "lag_1", "lag_2", "lag_3", "lag_4", "
             "rolling_mean"]
 JSON_TYPE = "application/json"
 CSV_TYPE = "text/csv"
+KINDS = ("json", "csv")
 
 ROW_TYPE = "struct<" + ",".join(f"{f}:double" for f in FEATURES) + ">"
 _SORTED_NAMES = "array(" + ",".join(f"'{f}'" for f in sorted(FEATURES)) + ")"
 _NUMERIC_VARIANT = "'^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$'"
-_CSV_NUMBER = r"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_CSV_NUMBER = r"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z'"
 
 
 def _num(x: str) -> str:
@@ -193,16 +193,18 @@ def _let_chain(stages: list[dict[str, str]], output: dict[str, str]) -> str:
 
 # --- classification -----------------------------------------------------------------
 
-def decode_requests(requests: DataFrame) -> DataFrame:
+def decode_requests(requests: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Add ``kind`` ('json'/'csv'/null), ``reason`` (null when answerable) and ``rows``.
 
     ``rows`` is the array of decoded feature structs in body order; it is filled
     whenever the body itself is valid, even if the ``accept`` check fails, and
     ``decoded`` tells whether it is.  ``reason`` follows the combined service,
-    which answers JSON and CSV.
+    which answers JSON and CSV.  Only bodies of ``kinds`` are parsed; others count as
+    an unknown content type.
     """
     ct = F.col("content_type")
-    kind = F.when(ct == JSON_TYPE, "json").when(ct == CSV_TYPE, "csv")
+    types = {"json": JSON_TYPE, "csv": CSV_TYPE}
+    kind = F.coalesce(*[F.when(ct == types[k], k) for k in kinds])
     empty = F.col("body").isNull() | (F.col("body") == "")
     df = requests.withColumn("kind", kind)
     is_json = (F.col("kind") == "json") & ~empty
@@ -210,7 +212,8 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     json_stages = [{"_v": "try_parse_json(body)"}] + _json_stages()
     json_expr = _let_chain(json_stages, {"problem": "_jproblem", "rows": "_jrows"})
     csv_expr = _let_chain(_csv_stages(), {"problem": "_cproblem", "rows": "_crows"})
-    body = F.when(is_json, F.expr(json_expr)).when(is_csv, F.expr(csv_expr))
+    parsed = {"json": (is_json, F.expr(json_expr)), "csv": (is_csv, F.expr(csv_expr))}
+    body = F.coalesce(*[F.when(*parsed[k]) for k in kinds])
     accept_ok = F.coalesce(F.col("accept") == JSON_TYPE, F.lit(False))
     verdict = F.transform(F.array(body), lambda d: F.struct(
         (F.col("kind").isNotNull() & ~empty & d["problem"].isNull()).alias("decoded"),
@@ -239,11 +242,6 @@ def explode_rows(decoded: DataFrame) -> DataFrame:
                            *[F.col(f"r.{f}").alias(f) for f in FEATURES])
 
 
-def predictions(rows: Column, predict: Callable[[Callable[[str], Column]], Column]) -> Column:
-    """Array of predictions of an array of feature structs, in the same order."""
-    return F.transform(rows, lambda r: predict(lambda name: r.getField(name)))
-
-
 def json_response(preds: Column) -> Column:
     """A JSON array of the predictions."""
     return F.to_json(preds)

@@ -67,11 +67,9 @@ def fit_scaler(df: DataFrame, features: list[str], center: bool = True) -> Scale
     """Fit mean and sample deviation of ``features`` over ``df`` in one pass.
 
     Runs one aggregate job (partial aggregates per partition, one row returned);
-    an empty input cannot be fitted.
+    over an empty input the statistics are null.
     """
     row = fit_stats(df, features).first()
-    if row is None or row["_rows"] == 0:
-        raise ValueError("cannot fit a scaler on an empty input")
     return ScalerModel(features=list(features),
                        means=[row[f"{f}__mean"] for f in features],
                        sds=[row[f"{f}__sd"] for f in features],

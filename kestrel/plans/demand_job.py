@@ -16,13 +16,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.forest import Forest, forest_expression, load_forest
+from kestrel.functions.forest import Forest, forest_prediction, load_forest
 from kestrel.operators import features as FT
 from kestrel.operators.demand import typed_reports, with_series_position
 from kestrel.operators.scaling import ScalerModel, fit_scaler
 from kestrel.operators.split import label_split, remainder_distinct
 from kestrel.plans.demand_reports import TYPED_DEMAND_SQL, typed_demand
-from kestrel.sources.csv import publish_single_csv, read_demand_csv
+from kestrel.sources.csv import publish_single_csv, read_series_csv
 from kestrel.sources.models import save_scaler
 from kestrel.sources.tables import forest_nodes
 
@@ -183,7 +183,7 @@ def forecast_batch_predict(spark: SparkSession, folder: str) -> DataFrame:
     forest = _forest(spark, folder)
     feats = demand_features(spark, folder)
     return feats.select("zone_id", "datetime", TARGET,
-                        forest_expression(forest).alias("prediction"))
+                        forest_prediction(forest).alias("prediction"))
 
 
 def forecast_error_eval(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +196,7 @@ def forecast_error_eval(spark: SparkSession, folder: str) -> DataFrame:
     test = _feature_table(spark, folder).where(F.col("split") == "test")
     err = test.select(
         "zone_id",
-        (forest_expression(forest) - F.col(TARGET)).alias("e"),
+        (forest_prediction(forest) - F.col(TARGET)).alias("e"),
         (F.col("lag_1") - F.col(TARGET)).alias("naive_e"))
     return err.rollup("zone_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -205,18 +205,23 @@ def forecast_error_eval(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.abs("naive_e")).alias("naive_mae"))
 
 
+SERIES_ORDER = ["zone_id", "datetime", TARGET]
+
+
 def run_demand_job(spark: SparkSession, input_csv: str, output_folder: str,
-                   test_fraction: float = TEST_FRACTION) -> dict[str, str]:
+                   test_fraction: float = TEST_FRACTION, time_column: str = "datetime",
+                   count_column: str = "num_orders",
+                   zone_column: str | None = "zone_id") -> dict[str, str]:
     """CSV of demand reports -> ``train.csv``, ``test.csv`` and a saved scaler.
 
-    Reads the CSV with a declared schema and ``datetime`` as 'yyyy-MM-dd HH:mm:ss'
-    text, builds features before splitting, fits the scaler on train, saves it with
+    Reads the time ('yyyy-MM-dd HH:mm:ss' text), the count and the zone from the
+    columns of these names (no zone column: all rows are one series), builds features before splitting, fits the scaler on train, saves it with
     feature names and order under ``scaler/`` (replacing only that folder) and
     publishes each set as one named CSV without split, zone and time columns.
     The feature table is persisted for the fit and the two writes.
     """
     out = output_folder.rstrip("/")
-    typed = typed_reports(read_demand_csv(spark, input_csv))
+    typed = typed_reports(read_series_csv(spark, input_csv, time_column, count_column, zone_column))
     table = demand_feature_table(typed, test_fraction).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         scaler = fit_demand_scaler(table)
@@ -225,9 +230,8 @@ def run_demand_job(spark: SparkSession, input_csv: str, output_folder: str,
         paths = {}
         for name in ("train", "test"):
             rows = scaled.where(F.col("split") == name).drop("split")
-            ordered = rows.orderBy("zone_id", "datetime")
-            paths[name] = publish_single_csv(
-                ordered.drop("zone_id", "datetime"), f"{out}/{name}.csv")
+            paths[name] = publish_single_csv(rows, f"{out}/{name}.csv", order=SERIES_ORDER,
+                                             drop=["zone_id", "datetime"])
         paths["scaler"] = f"{out}/scaler"
         return paths
     finally:

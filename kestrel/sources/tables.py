@@ -22,12 +22,6 @@ CAR_LISTINGS_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in LISTING_TEXT_COLUMNS]
 )
 
-# The listings CSV as published by crawlers: every column is text, the id included.
-CAR_LISTINGS_CSV_SCHEMA = T.StructType(
-    [T.StructField("listing_id", T.StringType())]
-    + [T.StructField(c, T.StringType()) for c in LISTING_TEXT_COLUMNS]
-)
-
 TAXI_DEMAND_SCHEMA = T.StructType([
     T.StructField("zone_id", T.LongType()),
     T.StructField("datetime", T.StringType()),

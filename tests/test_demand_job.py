@@ -95,3 +95,22 @@ def test_stream_reports_equal_batch_reports(spark, sf001):
                    SR.STREAM_ZONE_HOURLY_ON_TIME_SQL)
     assert_matches(SR.stream_late_reports(spark, sf001), sf001, SR.STREAM_LATE_REPORTS_SQL)
     assert_matches(SR.stream_zone_daily_totals(spark, sf001), sf001, ZONE_DAILY_TOTALS_SQL)
+
+
+def test_a_series_without_a_zone(spark, tmp_folder):
+    path = os.path.join(tmp_folder, "city.csv")
+    with open(path, "w") as f:
+        f.write("orders,at\n" + "".join(f"{i % 17},2023-03-{1 + i // 24:02d} {i % 24:02d}:00:00\n" for i in reversed(range(240))))
+    paths = J.run_demand_job(spark, path, os.path.join(tmp_folder, "out"), time_column="at",
+                             count_column="orders", zone_column=None)
+    with open(paths["train"]) as f:
+        assert [int(line.rpartition(",")[2]) for line in f.readlines()[1:]] == [i % 17 for i in range(216)]
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_folder):
+    for name in ("taxi_demand", "car_listings", "scoring_requests", "forest_nodes"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_folder}/{name}.parquet")
+    for report in (SR.stream_zone_daily_totals, SR.stream_zone_hourly_on_time, SR.stream_late_reports,
+                   SR.stream_listings_clean, SR.stream_listings_upsert, SR.stream_score_requests):
+        found = normalized(report(spark, tmp_folder).collect())
+        assert found and found == normalized(report(spark, sf001).collect()), report.__name__

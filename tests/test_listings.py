@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import listings as L
 from kestrel.operators import profiling as P
 from kestrel.plans import listings_job as J
-from kestrel.sources.csv import read_published_csv
+from kestrel.sources.csv import read_demand_csv, read_published_csv
 from kestrel.sources.models import load_scaler
 from tests.oracle import assert_matches, normalized
 
@@ -122,3 +122,24 @@ def test_empty_table_publishes_header_only(spark, tmp_folder):
     publish_single_csv(empty, target)
     with open(target) as f:
         assert f.read().strip() == ",".join(L.OUTPUT_COLUMNS)
+
+
+def test_nothing_survives(spark, sf001, tmp_folder):
+    folder = os.path.join(tmp_folder, "tables")
+    raw = spark.read.parquet(os.path.join(sf001, "car_listings.parquet"))
+    raw.withColumn("Price", F.lit("n/a")).write.parquet(os.path.join(folder, "car_listings.parquet"))
+    assert J.listings_clean_scaled(spark, folder).count() == 0
+    exported = J.listings_export_single_csv(spark, folder)
+    assert exported.columns == L.OUTPUT_COLUMNS and exported.count() == 0
+
+
+def test_columns_are_found_by_name(spark, tmp_folder):
+    path = os.path.join(tmp_folder, "taxi.csv")
+    with open(path, "w") as f:
+        f.write("num_orders,received_at,extra,datetime,zone_id\n5,2023-03-01 10:00:00,x,2023-03-01 09:00:00,7\n")
+    row = read_demand_csv(spark, path).first()
+    assert (row.zone_id, row.datetime, row.num_orders) == (7, "2023-03-01 09:00:00", 5)
+    with open(path, "w") as f:
+        f.write("num_orders,datetime\n5,2023-03-01 09:00:00\n")
+    with pytest.raises(ValueError, match="zone_id, received_at"):
+        read_demand_csv(spark, path)

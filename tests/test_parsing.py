@@ -38,3 +38,9 @@ def test_calendar_parts_ignore_session_time_zone(spark):
     assert r.d == dt.datetime(2023, 3, 12)
     assert r.w == 7
     assert r.s == 2400
+
+
+def test_line_breaks_are_not_part_of_a_value(spark):
+    row = spark.createDataFrame([("12\n", "2023-03-01 09:00:00\n")], "n string, t string").select(
+        parse_decimal(F.concat(F.lit("1"), "n")).alias("n"), parse_timestamp("t").alias("t")).first()
+    assert row.n is None and row.t is None

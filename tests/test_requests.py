@@ -1,9 +1,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import Row
 
-from kestrel.functions.forest import load_forest
+from kestrel.functions.forest import (Forest, Node, forest_prediction, forest_predictions,
+                                      load_forest)
 from kestrel.operators import requests as Q
 from kestrel.plans import scoring_job as S
 from kestrel.sources.tables import forest_nodes, scoring_requests
@@ -110,14 +112,42 @@ def test_forest_feature_usage_matches_sql(spark, sf001):
     assert_matches(S.forest_feature_usage(spark, sf001), sf001, S.FOREST_FEATURE_USAGE_SQL)
 
 
-def test_compiled_forest_equals_tree_walk(spark, sf001):
-    from kestrel.functions.forest import forest_expression
+def test_batch_scoring_equals_tree_walk(spark, sf001):
     forest = load_forest(forest_nodes(spark, sf001))
     rows = [{f: float((i * 7 + j * 13) % 150) for j, f in enumerate(FEATURES)} for i in range(40)]
     df = spark.createDataFrame([tuple(r[f] for f in FEATURES) for r in rows],
                                ", ".join(f"{f} double" for f in FEATURES))
-    got = [r[0] for r in df.select(forest_expression(forest)).collect()]
-    assert got == pytest.approx([forest.predict_one(r) for r in rows], rel=1e-12)
+    expected = pytest.approx([forest.predict_one(r) for r in rows], rel=1e-12)
+    assert [r[0] for r in df.select(forest_prediction(forest)).collect()] == expected
+    whole = df.coalesce(1).agg(F.collect_list(F.struct(*FEATURES)).alias("rows"))
+    whole = whole.unionByName(spark.createDataFrame(
+        [(None,), ([],)], f"rows array<{Q.ROW_TYPE}>")).coalesce(1)
+    found = [r[0] for r in whole.select(forest_predictions(forest, F.col("rows"))).collect()]
+    assert found[0] == expected and found[1:] == [None, []]
+
+
+def test_forest_of_any_size(spark):
+    # 60 made-up trees of 4,095 nodes each; leaf values tell the path taken
+    trees = {}
+    for t in range(60):
+        inner = {i: Node(FEATURES[(i + t) % 9], float((i * 31 + t) % 150), 2 * i + 1, 2 * i + 2, None)
+                 for i in range(2047)}
+        trees[t] = inner | {i: Node(None, None, None, None, float(i + t)) for i in range(2047, 4095)}
+    forest = Forest(trees)
+    row = {f: 10.0 * j for j, f in enumerate(FEATURES)}
+    df = spark.createDataFrame([tuple(row.values())], ", ".join(f"{f} double" for f in FEATURES))
+    assert df.select(forest_prediction(forest)).first()[0] == pytest.approx(forest.predict_one(row))
+
+
+def test_services_answer_their_own_format(spark, sf001):
+    both = {tuple(r)[:2]: r for r in S.score_requests(spark, sf001).distinct().collect()}
+    kinds = {(r.request_id, r.received_at): r.content_type for r in scoring_requests(spark, sf001).collect()}
+    for answers, kind in ((S.score_json_requests, "application/json"), (S.score_csv_requests, "text/csv")):
+        for r in answers(spark, sf001).collect():
+            if kinds[tuple(r)[:2]] == kind:
+                assert r == both[tuple(r)[:2]]
+            else:
+                assert (r.accepted, r.response, r.error) == (False, None, "content_type")
 
 
 def test_streamed_answers_equal_batch_answers(spark, sf001):

@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.calendar import hour_start
+from kestrel.operators.demand import typed_reports, with_series_position
 from kestrel.operators.series import lookback_window, with_position
 
 ROWS = st.lists(
@@ -66,3 +68,12 @@ def test_block_smaller_than_lookback_is_refused(spark):
     except ValueError:
         return
     raise AssertionError("expected a ValueError")
+
+
+def test_positions_do_not_depend_on_the_bucket(spark):
+    # one made-up zone holds nearly all reports, many within an hour
+    rows = [(1 if i % 20 else 2, f"2023-03-0{1 + i % 3} 0{i % 4}:{i * 7 % 60:02d}:{i % 60:02d}", i % 9, None) for i in range(900)]
+    typed = typed_reports(spark.createDataFrame(rows, "zone_id long, datetime string, num_orders int, received_at timestamp_ntz"))
+    found = [sorted(map(str, with_series_position(typed, bucket=bucket).drop("_bucket").collect()))
+             for bucket in (F.to_date, hour_start, F.col, lambda _: F.lit(0))]
+    assert found[0] == found[1] == found[3] and len(found[2]) == 900
