@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.forest import Forest, forest_prediction, load_forest
 from kestrel.operators import features as FT
-from kestrel.operators.demand import typed_reports, with_series_position
+from kestrel.functions.calendar import hour_start
+from kestrel.operators.demand import latest_reports, typed_reports, with_series_position
 from kestrel.operators.scaling import ScalerModel, fit_scaler
 from kestrel.operators.split import label_split, remainder_distinct
 from kestrel.plans.demand_reports import TYPED_DEMAND_SQL, typed_demand
@@ -174,6 +175,19 @@ FROM feat f CROSS JOIN stats s
 """
 
 
+def city_hourly_train_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Scaled train and test rows for the whole city's hourly orders, as one series.
+
+    Repeated reports of a zone and interval count once, by the latest one received.
+    """
+    reports = latest_reports(typed_demand(spark, folder))
+    hours = reports.groupBy(hour_start("datetime").alias("datetime")).agg(
+        F.coalesce(F.sum(F.col("num_orders").cast("long")), F.lit(0)).alias(TARGET))
+    table = demand_feature_table(hours.withColumn("zone_id", F.lit(0).cast("long")))
+    scaled = fit_demand_scaler(table).transform(table, keep=["split", "datetime"], after=[TARGET])
+    return scaled.withColumnsRenamed({"datetime": "hour", TARGET: "total_orders"})
+
+
 def _forest(spark: SparkSession, folder: str) -> Forest:
     return load_forest(forest_nodes(spark, folder))
 

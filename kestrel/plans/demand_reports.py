@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.calendar import iso_weekday
 from kestrel.operators import demand as D
 from kestrel.operators.features import moving_average
+from kestrel.sources.csv import read_demand_csv
+from kestrel.sources.keyed import merge_rows
 from kestrel.sources.tables import taxi_demand
 
 
@@ -214,6 +217,18 @@ FROM valid GROUP BY 1, 2, 3
 """
 
 
+def zone_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean orders per report for each zone and weekday (Monday 1 to Sunday 7)."""
+    return typed_demand(spark, folder).groupBy("zone_id", iso_weekday("datetime").alias("day_of_week")).agg(
+        F.avg("num_orders").alias("avg_orders"))
+
+
+ZONE_WEEKDAY_PROFILE_SQL = TYPED_DEMAND_SQL + """
+SELECT zone_id, CAST(isodow(datetime) AS INTEGER) AS day_of_week, AVG(num_orders) AS avg_orders
+FROM valid GROUP BY 1, 2
+"""
+
+
 def zone_top_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """The ten busiest reports of every zone, with ranks."""
     return D.zone_top_ranked(typed_demand(spark, folder))
@@ -404,14 +419,25 @@ SELECT zone_id, datetime, num_orders, received_at, CAST(datetime AS DATE) AS day
 """
 
 
-def run_demand_ingest(spark: SparkSession, input_csv, table: str, quarantine: str) -> dict:
+def run_demand_ingest(spark: SparkSession, input_csv: str, table: str, quarantine: str) -> dict:
     """Load raw report CSV files into a table partitioned by day, quarantining bad times.
 
-    The CSV is read with a header and a declared schema.  Both outputs are replaced on
-    every run, so a rerun over the same files leaves the same tables.
+    Rows carry the ``load`` they came with, named after the input path: loading the same
+    files again replaces their rows, and other loads stay.
     """
-    from kestrel.sources.csv import read_demand_csv
+    load = F.md5(F.lit(input_csv))
     raw = read_demand_csv(spark, input_csv)
-    typed_with_day(raw).write.mode("overwrite").partitionBy("day").parquet(table)
-    D.quarantined_reports(raw).write.mode("overwrite").parquet(quarantine)
+    (typed_with_day(raw).withColumn("load", load)
+     .repartition("day", F.pmod(F.xxhash64("zone_id"), F.lit(4)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "load").parquet(table))
+    (D.quarantined_reports(raw).withColumn("load", load)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load").parquet(quarantine))
     return {"table": table, "quarantine": quarantine}
+
+
+def run_demand_merge(raw: DataFrame, table: str) -> None:
+    """Merge new reports into the table of latest reports, keyed by zone and interval."""
+    latest = D.latest_reports(D.typed_reports(raw)).drop("reports")
+    merge_rows(latest, table, keys=["zone_id", "datetime"], order=["received_at", "num_orders"])

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.parsing import parse_timestamp
 from kestrel.operators import listings as L
 from kestrel.operators import profiling as P
 from kestrel.operators.scaling import ScalerModel, fit_scaler
 from kestrel.session import scratch_path
 from kestrel.sources.csv import publish_single_csv, read_listings_csv, read_published_csv
 from kestrel.sources.csv import write_csv
+from kestrel.sources.keyed import merge_rows
 from kestrel.sources.models import save_scaler
 from kestrel.sources.tables import car_listings
 
@@ -246,16 +248,15 @@ FROM pts, vals v GROUP BY point, p, h, n, lo, hi
 def brand_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand: listings, mean, min, max and lower-median price of cleaned rows.
 
-    ``percentile_disc(0.5)`` is the smallest price with at least half the brand's
-    rows at or below it; it aggregates a value-count map per partition.
+    The median is the smallest price with at least half the brand's rows at or below it.
     """
     clean = clean_table(spark, folder)
-    return clean.groupBy("Brand").agg(
+    stats = clean.groupBy("Brand").agg(
         F.count(F.lit(1)).alias("listings"),
         F.avg("Price").alias("mean_price"),
         F.min("Price").alias("min_price"),
-        F.max("Price").alias("max_price"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY Price)").alias("median_price"))
+        F.max("Price").alias("max_price"))
+    return stats.join(P.lower_median(clean, ["Brand"], "Price"), "Brand")
 
 
 BRAND_PRICE_STATS_SQL = PARSED_LISTINGS_SQL + """
@@ -265,6 +266,62 @@ FROM clean GROUP BY Brand
 """
 
 
+def brand_model_depreciation(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price of cleaned listings by brand, model and vehicle age when crawled."""
+    age = F.year(parse_timestamp("DateCrawled")) - F.col("RegistrationYear")
+    typed = L.cast_listings(_raw(spark, folder)).where(L.passes_all(L.typed_rule_checks()))
+    return (L.fill_categories(typed, ["Brand", "Model"]).groupBy("Brand", "Model", age.alias("age"))
+            .agg(F.count(F.lit(1)).alias("listings"), F.avg("Price").alias("mean_price")))
+
+
+BRAND_MODEL_DEPRECIATION_SQL = PARSED_LISTINGS_SQL + """
+SELECT COALESCE(Brand, 'unknown') AS Brand, COALESCE(Model, 'unknown') AS Model,
+       CAST(year(CASE WHEN regexp_full_match(DateCrawled,
+                '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN try_strptime(DateCrawled, '%Y-%m-%d %H:%M:%S') END) - p_year AS INTEGER) AS age,
+       COUNT(*) AS listings, AVG(p_price) AS mean_price
+FROM checked WHERE reason IS NULL GROUP BY 1, 2, 3
+"""
+
+
+def listings_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current advert's price against the median of adverts of its brand, model and year.
+
+    An advert counts by its latest crawl alone, and only if that crawl passes cleaning.
+    """
+    keys = ["Brand", "Model", "RegistrationYear"]
+    latest = _raw(spark, folder).groupBy("listing_id").agg(F.max(F.struct(
+        "DateCrawled", "Price", "LastSeen", "Model", "Brand", "RegistrationYear", "Power",
+        "Mileage", "RegistrationMonth")).alias("row")).select("listing_id", "row.*")
+    kept = L.fill_categories(L.cast_listings(latest).where(L.passes_all(L.typed_rule_checks())),
+                             ["Brand", "Model"]).select("listing_id", *keys, "Price")
+    groups = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("comparables"))
+    return (kept.join(groups, keys).join(P.lower_median(kept, keys, "Price"), keys)
+            .select("listing_id", *keys, "Price", "comparables", "median_price",
+                    (F.col("Price") / F.col("median_price")).alias("price_ratio")))
+
+
+LISTINGS_PRICE_CHECK_SQL = PARSED_LISTINGS_SQL + """
+, latest AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY listing_id ORDER BY DateCrawled DESC NULLS LAST,
+           Price DESC NULLS LAST, LastSeen DESC NULLS LAST, Model DESC NULLS LAST,
+           Brand DESC NULLS LAST, RegistrationYear DESC NULLS LAST, Power DESC NULLS LAST,
+           Mileage DESC NULLS LAST, RegistrationMonth DESC NULLS LAST) AS rn
+  FROM checked),
+kept AS (
+  SELECT listing_id, COALESCE(Brand, 'unknown') AS Brand, COALESCE(Model, 'unknown') AS Model,
+         p_year AS RegistrationYear, p_price AS Price
+  FROM latest WHERE rn = 1 AND reason IS NULL),
+groups AS (
+  SELECT Brand, Model, RegistrationYear, COUNT(*) AS comparables,
+         quantile_disc(Price, 0.5) AS median_price
+  FROM kept GROUP BY 1, 2, 3)
+SELECT listing_id, Brand, Model, RegistrationYear, Price, comparables, median_price,
+       Price / median_price AS price_ratio
+FROM kept JOIN groups USING (Brand, Model, RegistrationYear)
+"""
+
+
 def brand_year_price(spark: SparkSession, folder: str) -> DataFrame:
     """Mean cleaned price per brand and registration year."""
     return clean_table(spark, folder).groupBy("Brand", "RegistrationYear").agg(
@@ -349,6 +406,12 @@ SELECT listing_id, DateCrawled, Price, Brand, Model, LastSeen, crawls FROM ranke
 """
 
 
+def run_listings_merge(raw: DataFrame, table: str) -> None:
+    """Merge new crawls into the table of current adverts, keyed by listing."""
+    merge_rows(L.latest_crawl(raw).drop("crawls"), table, keys=["listing_id"],
+               order=["DateCrawled", "Price", "LastSeen", "Model", "Brand"])
+
+
 def listings_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Price changes of each advert between consecutive distinct crawls."""
     from kestrel.operators.series import lookback_window, with_position

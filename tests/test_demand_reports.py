@@ -6,7 +6,7 @@ from tests.oracle import assert_matches
 REPORTS = [
     "daily_totals", "hourly_profile", "monthly_totals", "weekday_profile",
     "weekday_hour_profile", "daily_change", "peak_days", "last_day_rows", "top_ranked_rows",
-    "moving_average_prev3", "zone_daily_totals", "zone_hourly_totals",
+    "moving_average_prev3", "zone_daily_totals", "zone_hourly_totals", "zone_weekday_profile",
     "zone_weekday_hour_profile", "zone_top_ranked", "zone_peak_days", "zone_last_day_rows",
     "zone_daily_change", "zone_time_gaps", "demand_repeated_reports", "demand_latest_report",
     "demand_zone_summary", "demand_timestamp_quarantine", "calendar_features",
@@ -44,3 +44,14 @@ def test_ingest_job_partitions_quarantines_and_replaces(spark, sf001, tmp_folder
     assert typed.count() + bad.count() == raw.count()
     assert any(name.startswith("day=") for name in os.listdir(table))
     assert typed.count() == R.demand_ingest_typed(spark, sf001).count()
+
+
+def test_a_second_drop_keeps_the_first(spark, tmp_folder):
+    import os
+    table, quarantine = os.path.join(tmp_folder, "t"), os.path.join(tmp_folder, "q")
+    for name in ("a", "b", "b"):
+        path = os.path.join(tmp_folder, f"{name}.csv")
+        with open(path, "w") as f:
+            f.write("zone_id,datetime,num_orders,received_at\n1,2023-03-01 09:00:00,5,\n2,bad,1,\n")
+        R.run_demand_ingest(spark, path, table, quarantine)
+    assert spark.read.parquet(table).count() == 2 and spark.read.parquet(quarantine).count() == 2
