@@ -8,7 +8,7 @@ saved model carries its feature names and order and reloads as a
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from kestrel.plans.demand_job import (FEATURES, TARGET, _feature_table, fit_dema
 from kestrel.plans.listings_job import clean_table, fit_listings_scaler
 
 SEED = 7
+CATEGORY_WIDTH = 512
 
 
 def demand_forest_pipeline(num_trees: int = 40, max_depth: int = 8) -> Pipeline:
@@ -46,16 +47,21 @@ def demand_forest_train(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(test).select("zone_id", "datetime", TARGET, "prediction")
 
 
+def run_forest_training(spark: SparkSession, folder: str, model_folder: str) -> str:
+    """Train the demand forest and save it with its feature names and order."""
+    model, _ = train_demand_forest(spark, folder)
+    return save_model(model, model_folder)
+
+
 def listing_price_pipeline() -> Pipeline:
-    """Gradient-boosted trees on log price from one-hot categories and the scaled numbers."""
-    keys = [f"{c}_key" for c in L.CATEGORY_COLUMNS]
-    idx = [f"{c}_idx" for c in L.CATEGORY_COLUMNS]
-    ohe = [f"{c}_ohe" for c in L.CATEGORY_COLUMNS]
+    """Gradient-boosted trees on log price from hashed categories and the scaled numbers.
+
+    Hashing keeps the width fixed however many model names occur, and collects none of them.
+    """
     scaled = [f"{c}_scaled" for c in L.SCALED_COLUMNS]
     return Pipeline(stages=[
-        StringIndexer(inputCols=keys, outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="keep"),
-        VectorAssembler(inputCols=ohe + scaled, outputCol="features"),
+        FeatureHasher(inputCols=L.CATEGORY_COLUMNS, outputCol="categories", numFeatures=CATEGORY_WIDTH),
+        VectorAssembler(inputCols=["categories", *scaled], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="log_price", maxIter=60, maxDepth=5,
                      stepSize=0.15, seed=SEED),
     ])
@@ -70,10 +76,6 @@ def listing_price_model(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_table(spark, folder)
     scaler = fit_listings_scaler(clean, center=False)
     table = scaler.transform(clean, keep=["listing_id"] + L.CATEGORY_COLUMNS + ["Price"])
-    # Category values become labelled keys: the empty string is a valid category,
-    # but one-hot attribute names cannot be empty.
-    table = table.withColumns({f"{c}_key": F.concat(F.lit("v:"), F.col(c))
-                               for c in L.CATEGORY_COLUMNS})
     held = F.col("listing_id") % 10 == 0
     train = table.where(~held).withColumn("log_price", F.log("Price"))
     model = listing_price_pipeline().fit(train)

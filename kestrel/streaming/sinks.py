@@ -1,34 +1,27 @@
-"""Idempotent keyed upserts for streaming results, on plain Parquet.
+"""Keyed upserts for streaming results, on plain Parquet.
 
-A stateful streaming aggregation in ``update`` mode emits, per micro-batch, the
-new values of the keys that changed.  :func:`upsert_batch` writes them under
-``batch_id=<n>`` of the target, replacing that one folder, so replaying a batch
-after a restart rewrites the same rows instead of adding them.
-:func:`current_state` reads the table as of the latest batch of every key.
+A stateful streaming aggregation in ``update`` mode emits, per micro-batch, the new values of
+the keys that changed.  Each batch merges into a keyed table (:mod:`kestrel.sources.keyed`), ordered by its
+number, so the table holds one row per key and replaying a batch after a restart changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def upsert_batch(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Write one micro-batch's changed rows under its own ``batch_id`` folder (overwrite)."""
-    batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+from kestrel.sources.keyed import merge_rows, read_merged
 
 
-def upsert_writer(target: str):
-    """A ``foreachBatch`` function writing each micro-batch with :func:`upsert_batch`."""
+def upsert_writer(target: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function merging each micro-batch by ``keys``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, target)
+        merge_rows(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), target, keys, ["batch_id"])
     return write
 
 
-def current_state(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """Latest row of every key over all written batches (a partial aggregate per key)."""
-    log = spark.read.parquet(target)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return (log.groupBy(*keys).agg(latest.alias("_row"))
-            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]))
+def current_state(spark: SparkSession, target: str) -> DataFrame:
+    """The latest row of every key."""
+    return read_merged(spark, target).drop("batch_id")

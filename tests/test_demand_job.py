@@ -85,14 +85,16 @@ def test_streamed_totals_survive_a_restart(spark, sf001, tmp_folder):
         if i == 1:
             q = jobs.start_zone_daily_totals(stream, target, ckpt, once=True)
             q.awaitTermination()
-    got = normalized(current_state(spark, target, ["zone_id", "day"]).collect())
+    got = normalized(current_state(spark, target).collect())
     assert got == normalized(duckdb_rows(sf001, ZONE_DAILY_TOTALS_SQL))
 
 
 def test_stream_reports_equal_batch_reports(spark, sf001):
+    from kestrel.plans.listings_job import LISTINGS_LATEST_CRAWL_SQL
     from kestrel.plans.demand_reports import ZONE_DAILY_TOTALS_SQL
     assert_matches(SR.stream_zone_hourly_on_time(spark, sf001), sf001,
                    SR.STREAM_ZONE_HOURLY_ON_TIME_SQL)
+    assert_matches(SR.stream_listings_upsert(spark, sf001), sf001, LISTINGS_LATEST_CRAWL_SQL)
     assert_matches(SR.stream_late_reports(spark, sf001), sf001, SR.STREAM_LATE_REPORTS_SQL)
     assert_matches(SR.stream_zone_daily_totals(spark, sf001), sf001, ZONE_DAILY_TOTALS_SQL)
 
