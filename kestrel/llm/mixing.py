@@ -46,6 +46,7 @@ class MixPlan:
 
     model: DomainModel
     pace: float = 1.0
+    least_rate: float = 0.0
     steps: list[np.ndarray] = field(default_factory=list)
 
 
@@ -118,17 +119,19 @@ def _rates(plan: MixPlan, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Rates after all steps, and the point ahead of them where the next distance is measured."""
     rate = ahead = np.ones(len(posteriors))
     for distance in plan.steps:
-        moved = np.maximum(0, ahead - plan.pace * (posteriors @ distance))
+        moved = np.maximum(plan.least_rate, ahead - plan.pace * (posteriors @ distance))
         ahead = moved + MOMENTUM * (moved - rate)
         rate = moved
     return rate, ahead
 
 
-def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float], text_column: str = "text") -> MixPlan:
+def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float], text_column: str = "text",
+              least_rate: float = 0.0) -> MixPlan:
     """Fit rates whose expected tokens per domain are in proportion to ``targets``.
 
     The total is the smallest at which no domain has to shrink, so the mix repeats texts rather than losing them.
-    Domains with a target of 0 set no such limit.  Without tokens every rate is 1.
+    Domains with a target of 0 set no such limit.  Rates are at least ``least_rate``: with 1, no text is lost even
+    if the targets are then met a little less closely.  Without tokens every rate is 1.
     """
     count = len(model.domains)
     names = [f"p{i}" for i in range(count)]
@@ -142,7 +145,7 @@ def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float], te
     table = stored(docs.select(F.col(text_column).alias("text"))
                    .mapInArrow(cells, ", ".join(f"{n} double" for n in names) + ", tokens long")
                    .groupBy(*names).agg(F.sum("tokens").alias("tokens")).coalesce(8), "mix")
-    plan = MixPlan(model)
+    plan = MixPlan(model, least_rate=least_rate)
 
     def expected() -> np.ndarray:
         def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +168,7 @@ def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float], te
     wanted = weights * (held[weights > 0] / weights[weights > 0]).max()
     while len(plan.steps) < MAX_PASSES:
         distance = (held - wanted) / total
-        if np.abs(distance).max() < TOLERANCE:
+        if min(np.abs(distance - known).max() for known in (0, *plan.steps[-1:])) < TOLERANCE:
             break
         plan.steps.append(distance)
         held = expected()

@@ -31,9 +31,9 @@ from kestrel.llm.token_counts import byte_symbols
 
 END_ID = 0
 BLOCK_TOKENS = 1 << 18
-SENTENCE_PENALTY = 4
-FORCED_PENALTY = 16
-FORCED_STEP = 64
+SENTENCE_PENALTY = 2
+FORCED_PENALTY = 6
+FORCED_STEP = 16
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -49,8 +49,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_by_language(documents: DataFrame) -> MixPlan:
-    """Fit rates that bring the tokens per language to their weights; languages are recognised from the texts."""
-    return fit_rates(documents, fit_domains(documents, "lang", list(LANGUAGE_WEIGHTS)), LANGUAGE_WEIGHTS)
+    """Fit rates that bring the tokens per language to their weights; languages are recognised from the texts.
+
+    Every document is used at least once.
+    """
+    model = fit_domains(documents, "lang", list(LANGUAGE_WEIGHTS))
+    return fit_rates(documents, model, LANGUAGE_WEIGHTS, least_rate=1.0)
 
 
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,8 @@ COMMON_TEXTS = 10
 DECAY = 3e-3
 #: Mean vectors of long texts are short; this brings them to the softmax's range.
 SCALE = 10.0
+#: Evidence (log odds) that a text must show beyond even odds to score 0.5, so that few harmless texts do.
+CAUTION = 0.5
 
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[128:] = np.arange(128, 256)
@@ -115,7 +117,7 @@ def train(texts: list[str], labels: np.ndarray, dimensions: int = 4, epochs: int
                 second += 0.01 * (slope * slope - second)
                 values[name] -= pace * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
     contrast = values["softmax"][:, 1] - values["softmax"][:, 0]
-    return ToxicityModel((contrast @ values["embedding"] * SCALE).astype(np.float32), float(values["bias"][1] - values["bias"][0]))
+    return ToxicityModel((contrast @ values["embedding"] * SCALE).astype(np.float32), float(values["bias"][1] - values["bias"][0]) - CAUTION)
 
 
 def score_slice(model: ToxicityModel, part: TextSlice) -> np.ndarray:
