@@ -15,10 +15,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import stored
+from kestrel.llm.tables import bounded_sample, stored
 from kestrel.llm.text import LOWER_ASCII, TextSlice, hash_spans, split_words, text_slices
 
 FEATURE_BITS = 12
@@ -83,6 +83,8 @@ def _train(domains: list[str]):
                 counts = np.bincount((row << FEATURE_BITS) + feature, minlength=size).reshape(len(part), -1)
                 inputs.append((counts / np.maximum(3 * words, 1)[:, None]).astype(np.float32))
             labels += batch.column(1).to_pylist()
+        if not labels:
+            return
         x, y = np.concatenate(inputs), np.eye(len(domains), dtype=np.float32)[[domains.index(label) for label in labels]]
         weights, bias = np.zeros((x.shape[1], len(domains)), np.float32), np.zeros(len(domains), np.float32)
         pace = 1 / max(float(np.square(x).sum(axis=1).mean()), 1e-9)
@@ -97,18 +99,17 @@ def _train(domains: list[str]):
     return run
 
 
-def fit_domains(docs: DataFrame, domain_column: str, domains: list[str], text_column: str = "text",
-                rows_per_domain: int = TRAINING_ROWS) -> DomainModel:
-    """Train on at most ``rows_per_domain`` texts of each of ``domains``, chosen by a hash of the text.
+def fit_domains(docs: DataFrame, domain_column: str, domains: list[str], id_column: str = "doc_id",
+                text_column: str = "text", rows_per_domain: int = TRAINING_ROWS) -> DomainModel:
+    """Train on at most ``rows_per_domain`` texts of each of ``domains``, chosen by a hash of the identifier.
 
     Rows of other domains or without text teach nothing; without any row all domains are equally likely.
     """
-    order = Window.partitionBy("domain").orderBy("hash")
-    sample = (docs.select(F.col(text_column).alias("text"), F.col(domain_column).cast("string").alias("domain"))
-              .filter(F.col("domain").isin(domains) & (F.length("text") > 0)).withColumn("hash", F.xxhash64("text"))
-              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= rows_per_domain)
-              .select("text", "domain"))
-    row = sample.repartition(1).mapInArrow(_train(domains), "weights binary, bias binary").first() if not sample.isEmpty() else None
+    labelled = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
+                           F.col(domain_column).cast("string").alias("domain")) \
+        .filter(F.col("domain").isin(domains) & (F.length("text") > 0))
+    sample = bounded_sample(labelled, "domain", "doc_id", rows_per_domain)
+    row = sample.select("text", "domain").repartition(1).mapInArrow(_train(domains), "weights binary, bias binary").first()
     if row is None:
         return DomainModel(domains, np.zeros((1 << FEATURE_BITS, len(domains)), np.float32), np.zeros(len(domains)))
     return DomainModel(domains, np.frombuffer(row.weights, np.float32).reshape(-1, len(domains)),

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import text_rows
+from kestrel.llm.tables import bounded_sample, text_rows
 
 KINDS = ("email", "ip", "card", "phone")
 #: Labelled texts that the field is trained on, at most.
@@ -223,10 +223,11 @@ def _added(text: str, chains: list[list[re.Match]], labels: list[np.ndarray], kn
     return added
 
 
-def pattern_labels(docs: DataFrame, text_column: str = "text", rows: int = TRAINING_ROWS) -> DataFrame:
+def pattern_labels(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                   rows: int = TRAINING_ROWS) -> DataFrame:
     """A small labelled table (text, spans) from texts in which the patterns find something.
 
-    At most ``rows`` texts, chosen by hash.  Each comes twice, the second time without the plus signs of its phone
+    At most ``rows`` texts, chosen by a hash of the identifier.  Each comes twice, the second time without the plus signs of its phone
     numbers, which the patterns would miss.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,9 +245,9 @@ def pattern_labels(docs: DataFrame, text_column: str = "text", rows: int = TRAIN
             yield pa.record_batch([pa.array(texts, pa.string()), pa.array(
                 [[dict(zip(("kind", "start", "end"), s)) for s in found] for found in spans], _SPANS)], names=["text", "spans"])
 
-    sample = (docs.select(F.col(text_column).alias("text")).filter(F.col("text").rlike("[0-9@][^\n]{6}"))
-              .orderBy(F.xxhash64("text")).limit(rows))
-    return sample.mapInArrow(run, f"text string, spans {_SPANS_DDL}")
+    marked = docs.select(F.lit(0).alias("all"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")) \
+        .filter(F.col("text").rlike("[0-9@][^\n]{6}"))
+    return bounded_sample(marked, "all", "doc_id", rows).select("text").mapInArrow(run, f"text string, spans {_SPANS_DDL}")
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import scratch_path
@@ -42,3 +42,18 @@ def likely_rows(frame: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     named = frame.select(F.struct("*").alias("row"), word.alias("own_word"), bit.alias("own_bit"))
     return (named.join(members, F.col("own_word") == F.col("word"))
             .filter(F.col("bits").bitwiseAND(F.col("own_bit")) != 0).select("row.*"))
+
+
+def bounded_sample(frame: DataFrame, group: str, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows of each value of ``group``, chosen by a hash of ``key``.
+
+    Few values are expected.  Their counts first thin the rows to about four times the sample,
+    so the tasks that rank it read no more however large the table is.
+    """
+    counts = frame.groupBy(group).agg(F.count("*").alias("_count"))
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 40)) / (1 << 40)
+    order = Window.partitionBy(group).orderBy("_draw", key)
+    return (frame.withColumn("_draw", draw).join(F.broadcast(counts), group)
+            .filter(F.col("_draw") * F.col("_count") < 4 * rows)
+            .withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= rows)
+            .select(*frame.columns))

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import text_rows
+from kestrel.llm.tables import bounded_sample, text_rows
 from kestrel.llm.text import TextSlice, text_slices
 
 BUCKET_BITS = 18
@@ -148,10 +148,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     Rows without an identifier or a 0/1 label teach nothing.  With one class only, or no row,
     every text gets that class (none: not toxic).  The sample is trained on in one task.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("label"))
-              .filter("doc_id is not null and label in (0, 1)").dropDuplicates(["doc_id"])
-              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= rows_per_class))
+    known = (labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("label"))
+              .filter("doc_id is not null and label in (0, 1)").dropDuplicates(["doc_id"]))
+    sample = bounded_sample(known, "label", "doc_id", rows_per_class)
     texts = text_rows(docs, id_column, text_column).join(F.broadcast(sample), "doc_id").select("text", "label")
     row = texts.repartition(1).mapInArrow(_fit, "scores binary, bias double").first()
     return ToxicityModel(np.frombuffer(row.scores, np.float32), row.bias) if row else _constant(0)
