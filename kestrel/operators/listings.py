@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import parse_decimal, parse_int_toward_zero
+from kestrel.operators.series import with_position
 
 CATEGORY_COLUMNS = ["VehicleType", "Gearbox", "Model", "FuelType", "Brand", "NotRepaired"]
 INT_COLUMNS = ["RegistrationYear", "Power", "Mileage", "RegistrationMonth"]
@@ -86,6 +87,30 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     return fill_categories(typed.where(passes_all(typed_rule_checks())))
 
 
+def category_codes(clean: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Number the distinct texts of each column from 0: frequent ones first, equally frequent ones by code point.
+
+    Returns ``category`` (the column's name), ``text`` and ``code``.  Texts are numbered in groups of
+    one frequency and beginning, so a column with very many texts is not sorted in one task.
+    """
+    pairs = ", ".join(f"'{c}', {c}" for c in columns)
+    counts = (clean.select(F.expr(f"stack({len(columns)}, {pairs}) AS (category, text)"))
+              .groupBy("category", "text").agg(F.count(F.lit(1)).alias("n")))
+    group = F.struct((-F.col("n")).alias("rank"), F.substring("text", 1, 3).alias("beginning"))
+    numbered = with_position(counts, ["category"], [F.col("n").desc(), F.col("text")], group,
+                             position_col="code", size_col=None)
+    return numbered.select("category", "text", F.col("code").cast("int"))
+
+
+def encode_categories(df: DataFrame, codes: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Replace each category column X by ``X_code``; a text that ``codes`` does not hold gets null."""
+    others = [c for c in df.columns if c not in columns]
+    for c in columns:
+        own = codes.where(F.col("category") == c).select(F.col("text").alias(c), F.col("code").alias(f"{c}_code"))
+        df = df.join(own, c, "left")
+    return df.select(*[f"{c}_code" for c in columns], *others)
+
+
 def quarantine_listings(raw: DataFrame) -> DataFrame:
     """Rows failing a rule, with the first failed rule as ``reason`` and the raw texts."""
     p = parsed_numbers()

@@ -20,9 +20,11 @@ from kestrel.functions.forest import Forest, forest_prediction, load_forest
 from kestrel.operators import features as FT
 from kestrel.functions.calendar import hour_start
 from kestrel.operators.demand import latest_reports, typed_reports, with_series_position
+from kestrel.operators.forecast import forecast_ahead
 from kestrel.operators.scaling import ScalerModel, fit_scaler
 from kestrel.operators.split import label_split, remainder_distinct
 from kestrel.plans.demand_reports import TYPED_DEMAND_SQL, typed_demand
+from kestrel.session import stored
 from kestrel.sources.csv import publish_single_csv, read_series_csv
 from kestrel.sources.models import save_scaler
 from kestrel.sources.tables import forest_nodes
@@ -155,8 +157,11 @@ def scaled_split(table: DataFrame, scaler: ScalerModel) -> DataFrame:
 
 
 def demand_train_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Both sets of the demand job in one table, labelled by ``split``."""
-    table = _feature_table(spark, folder)
+    """Both sets of the demand job in one table, labelled by ``split``.
+
+    The features are stored once, for the fit and the result.
+    """
+    table = stored(_feature_table(spark, folder).select("split", "zone_id", "datetime", *FEATURES, TARGET), "features")
     return scaled_split(table, fit_demand_scaler(table))
 
 
@@ -200,6 +205,11 @@ def forecast_batch_predict(spark: SparkSession, folder: str) -> DataFrame:
                         forest_prediction(forest).alias("prediction"))
 
 
+def demand_forecast_ahead(spark: SparkSession, folder: str) -> DataFrame:
+    """Every zone's next 24 reports by the stored forest, from the latest report of each interval."""
+    return forecast_ahead(latest_reports(typed_demand(spark, folder)), _forest(spark, folder), steps=24)
+
+
 def forecast_error_eval(spark: SparkSession, folder: str) -> DataFrame:
     """One-step error of the stored forest on held-out rows, per zone and overall.
 

@@ -21,7 +21,7 @@ from kestrel.functions.parsing import parse_timestamp
 from kestrel.operators import listings as L
 from kestrel.operators import profiling as P
 from kestrel.operators.scaling import ScalerModel, fit_scaler
-from kestrel.session import scratch_path
+from kestrel.session import scratch_path, stored
 from kestrel.sources.csv import publish_single_csv, read_listings_csv, read_published_csv
 from kestrel.sources.csv import write_csv
 from kestrel.sources.keyed import merge_rows
@@ -141,6 +141,21 @@ def listings_clean_centered(spark: SparkSession, folder: str) -> DataFrame:
 LISTINGS_CLEAN_CENTERED_SQL = _scaled_sql(center=True)
 
 
+def listings_encoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned, scaled listings as numbers only: each category text replaced by its code."""
+    clean = clean_table(spark, folder)
+    scaled = scaled_listings(clean, fit_listings_scaler(clean, center=False))
+    return L.encode_categories(scaled, stored(L.category_codes(clean), "category-codes"))
+
+
+LISTINGS_ENCODED_SQL = f"WITH scaled AS ({LISTINGS_CLEAN_SCALED_SQL})\n" + "".join(
+    f", {c}_codes AS (SELECT {c}, CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, {c}) - 1 AS INTEGER) AS {c}_code "
+    f"FROM scaled GROUP BY {c})\n" for c in L.CATEGORY_COLUMNS) + (
+    "SELECT " + ", ".join(f"{c}_code" for c in L.CATEGORY_COLUMNS) + ", Price, "
+    + ", ".join(f"{c}_scaled" for c in L.SCALED_COLUMNS) + " FROM scaled"
+    + "".join(f" JOIN {c}_codes USING ({c})" for c in L.CATEGORY_COLUMNS))
+
+
 def listings_scaler_params(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and sample deviation of the four scaled columns over the kept rows."""
     return fit_listings_scaler(clean_table(spark, folder), center=False).params(spark)
@@ -488,6 +503,23 @@ def run_listings_job(spark: SparkSession, input_csv, output_folder: str,
     return counts
 
 
+def run_listings_encoding(spark: SparkSession, input_csv, output_folder: str, mode: str = "errorifexists") -> None:
+    """CSV of raw listings -> ``encoded/`` (all-numeric Parquet) with the ``codes/`` and ``scaler/`` it was made with.
+
+    Later listings are encoded alike by ``encode_categories`` with the saved codes.
+    """
+    out = output_folder.rstrip("/")
+    clean = L.clean_listings(read_listings_csv(spark, input_csv)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        L.category_codes(clean).write.mode(mode).parquet(f"{out}/codes")
+        scaler = fit_listings_scaler(clean, center=False)
+        save_scaler(spark, scaler, f"{out}/scaler")
+        codes = spark.read.parquet(f"{out}/codes")
+        L.encode_categories(scaled_listings(clean, scaler), codes).write.mode(mode).parquet(f"{out}/encoded")
+    finally:
+        clean.unpersist()
+
+
 def run_listings_local(spark: SparkSession, input_csv, target_file: str) -> dict:
     """The local variant: profile, clean, z-score and publish exactly one named CSV file.
 

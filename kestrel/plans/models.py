@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import listings as L
-from kestrel.plans.demand_job import (FEATURES, TARGET, _feature_table, fit_demand_scaler,
-                                      scaled_split)
+from kestrel.plans.demand_job import FEATURES, TARGET, demand_train_test
 from kestrel.plans.listings_job import clean_table, fit_listings_scaler
 
 SEED = 7
@@ -34,8 +33,7 @@ def demand_forest_pipeline(num_trees: int = 40, max_depth: int = 8) -> Pipeline:
 
 def train_demand_forest(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame]:
     """Fit the forest on the training rows; return it and the scaled table with splits."""
-    table = _feature_table(spark, folder)
-    scaled = scaled_split(table, fit_demand_scaler(table))
+    scaled = demand_train_test(spark, folder)
     train = scaled.where(F.col("split") == "train").withColumn(TARGET, F.col(TARGET).cast("double"))
     return demand_forest_pipeline().fit(train), scaled
 

@@ -14,7 +14,7 @@ WITH_SQL = ["listings_cast", "listings_describe", "listings_clean_scaled",
             "listings_clean_centered", "listings_scaler_params", "category_non_null_counts",
             "listings_stage_counts", "listings_quarantine", "price_histogram", "price_density",
             "brand_price_stats", "brand_year_price", "category_frequencies",
-            "frequent_models_approx", "listings_latest_crawl", "listings_price_changes"]
+            "frequent_models_approx", "listings_latest_crawl", "listings_price_changes", "listings_encoded"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -23,7 +23,7 @@ def test_listings_report_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["listings_quarantine", "listings_clean_scaled",
-                                  "listings_latest_crawl", "listings_price_changes"])
+                                  "listings_latest_crawl", "listings_price_changes", "listings_encoded"])
 def test_listings_report_matches_sql_on_odd_rows(spark, odd, name):
     assert_matches(getattr(J, name)(spark, odd), odd, getattr(J, name.upper() + "_SQL"))
 
@@ -124,6 +124,18 @@ def test_empty_table_publishes_header_only(spark, tmp_folder):
         assert f.read().strip() == ",".join(L.OUTPUT_COLUMNS)
 
 
+def test_saved_codes_encode_later_listings(spark, sf001, tmp_folder):
+    src, out = os.path.join(tmp_folder, "raw"), os.path.join(tmp_folder, "out")
+    _write_listings_csv(spark, sf001, src)
+    J.run_listings_encoding(spark, src, out)
+    encoded = spark.read.parquet(os.path.join(out, "encoded"))
+    assert normalized(encoded.collect()) == normalized(J.listings_encoded(spark, sf001).collect())
+    codes = spark.read.parquet(os.path.join(out, "codes"))
+    brand = codes.where("category = 'Brand' and code = 3").first().text
+    later = spark.createDataFrame([(brand, 1), ("never seen", 2)], "Brand string, other int")
+    assert sorted(map(tuple, L.encode_categories(later, codes, ["Brand"]).collect()), key=str) == [(3, 1), (None, 2)]
+
+
 def test_nothing_survives(spark, sf001, tmp_folder):
     folder = os.path.join(tmp_folder, "tables")
     raw = spark.read.parquet(os.path.join(sf001, "car_listings.parquet"))

@@ -126,6 +126,18 @@ def test_batch_scoring_equals_tree_walk(spark, sf001):
     assert found[0] == expected and found[1:] == [None, []]
 
 
+def test_missing_parts_give_no_prediction(spark):
+    inner, leaf = Node("lag_1", 5.0, 1, 2, None), Node(None, None, None, None, 3.0)
+    whole = {0: inner, 1: leaf, 2: leaf}
+    broken = [{0: inner, 1: leaf}, {0: inner, 1: leaf, 2: Node(None, None, None, None, None)}, {1: leaf},
+              {0: Node("lag_1", None, 1, 2, None), 1: leaf, 2: leaf}]
+    df = spark.createDataFrame([(1.0,), (9.0,)], "lag_1 double").coalesce(1)
+    for tree, expected in zip(broken, [[3.0, None], [3.0, None], [None, None], [None, None]]):
+        forest = Forest({1: whole, 2: tree})
+        assert [r[0] for r in df.select(forest_prediction(forest)).collect()] == expected
+        assert [forest.predict_one({"lag_1": x}) for x in (1.0, 9.0)] == expected
+
+
 def test_forest_of_any_size(spark):
     # 60 made-up trees of 4,095 nodes each; leaf values tell the path taken
     trees = {}
