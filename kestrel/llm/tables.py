@@ -5,17 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.session import scratch_path
+from kestrel.session import stored
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to the shared checkpoint folder and read it back.
-
-    A stored table is computed once however often it is read, and it outlives executors.
-    """
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+__all__ = ["bounded_sample", "likely_rows", "stored", "text_rows"]
 
 
 def text_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -23,8 +16,6 @@ def text_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
 
 
-
-
 #: Bits of the membership table of ``likely_rows``; as packed rows it takes 4 MB at any scale.
 MEMBER_BITS = 1 << 24
 
