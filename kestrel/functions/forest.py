@@ -72,7 +72,8 @@ def load_forest(nodes: DataFrame) -> Forest:
     """Read the node table once; a model is as large as it was trained, not as the data."""
     trees: dict[int, dict[int, Node]] = {}
     cols = ["tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "value"]
-    for r in nodes.select(*cols).collect():
+    # trees are added up in one order, so that rounding does not depend on how the table is stored
+    for r in nodes.select(*cols).orderBy("tree_id").collect():
         trees.setdefault(r["tree_id"], {})[r["node_id"]] = Node(
             r["feature"], r["threshold"], r["left_child"], r["right_child"], r["value"])
     if not trees:
