@@ -1,15 +1,17 @@
 """Quality rules whose thresholds keep false rejections under a proven limit.
 
-Each text gets simple measures.  On labelled texts, every rule and every cutoff of its fixed grid is tested
-per stratum: would the rule reject more than its share of the good texts?  A cutoff passes if the exact binomial
-tail rules that out.  The error level is divided by the number of tests, so with the chosen
-confidence all cutoffs hold at once.  The strictest cutoff that passes is used; where
-no cutoff passes, as with few labels, the rule is not applied.
+Each text gets simple measures.  An eighth of the good labelled texts and all bad ones say how far each rule is
+worth tightening, which gives one sequence of steps: every step tightens one rule and keeps the ones before.  On the other good
+texts of each stratum, the steps are tested in turn: would the rules so far reject more than their share of the
+good texts?  A step passes if the exact binomial tail rules that out, and the first that fails ends the
+sequence, so all steps of a stratum share one error level and the whole limit.  Of the steps
+that passed, the one that tells bad from good best is used.  Strata with too few labels for any proof are judged by what all strata prove together.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -96,37 +98,74 @@ def rejects_few(rejected: int, good: int, limit: float, error: float) -> bool:
     return top + math.log(sum(math.exp(x - top) for x in logs)) <= math.log(error)
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
+def _steps(labelled: DataFrame, limit: float) -> list[tuple[str, float]]:
+    """Rules and cutoffs in the order of testing: the most telling rule first, each from loose to as strict as it is worth."""
+    table = rules()
+    tests = [(name, cutoff, value > cutoff) for name, (value, cutoffs) in table.items() for cutoff in cutoffs]
+    counts = {row.good: row for row in labelled.groupBy("good").agg(
+        F.count("*").alias("all"), *[F.count_if(test).alias(str(i)) for i, (_, _, test) in enumerate(tests)]).collect()}
+    share = lambda good, i: counts[good][str(i)] / counts[good]["all"] if good in counts else 0.0
+    best: dict[str, tuple[float, float]] = {}
+    for i, (name, cutoff, _) in enumerate(tests):
+        gain = share(False, i) - share(True, i)
+        if share(True, i) <= limit and (name not in best or gain > best[name][0]):
+            best[name] = gain, cutoff
+    return [(name, cutoff) for name in sorted(best, key=lambda name: -best[name][0])
+            for cutoff in reversed(table[name][1]) if cutoff >= best[name][1]]
+
+
 def choose_cutoffs(labelled: DataFrame, stratum_column: str, label_column: str = "quality", limit: float = 0.02,
-                   error: float = 0.05) -> dict[str, dict[str, float]]:
-    """Cutoffs per stratum and rule that together reject at most ``limit`` of good texts.
+                   error: float = 0.05, id_column: str = "doc_id") -> dict[str | None, dict[str, float]]:
+    """Cutoffs per stratum and rule that together reject at most ``limit`` of good texts, besides those the base rules reject.
 
-    ``labelled`` holds measures, a stratum and a label (1: good).  The statement holds for all strata and rules at once with
-    probability 1 - ``error``.  One row of counts per stratum comes back; a null stratum has the name "".
+    ``labelled`` holds identifiers, measures, a stratum and a label (1: good).  The statement holds for all strata at once with
+    probability 1 - ``error``.  A null stratum has the name "".  The cutoffs under None are proven for all
+    strata together and serve those without labels.  Strata with too few labels for a proof get them too, loosened
+    until they reject at most ``limit`` of the stratum's own good labels.
     """
-    table = rules()
-    counts = labelled.filter(F.col(label_column) == 1).groupBy(
-        F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum")).agg(
-        F.count("*").alias("good"), *[F.count_if(value > cutoff).alias(f"{name}:{i}")
-                                      for name, (value, cutoffs) in table.items() for i, cutoff in enumerate(cutoffs)]).collect()
-    level = error / max(1, len(counts) * sum(len(cutoffs) for _, cutoffs in table.values()))
-    chosen = {}
-    for row in counts:
-        passed = {name: next((cutoff for i, cutoff in enumerate(cutoffs)
-                              if rejects_few(row[f"{name}:{i}"], row.good, limit / len(table), level)), None)
-                  for name, (_, cutoffs) in table.items()}
-        chosen[row.stratum] = {name: cutoff for name, cutoff in passed.items() if cutoff is not None}
+    known = labelled.filter(F.col(label_column).isNotNull()).select(
+        F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum"), (F.col(label_column) == 1).alias("good"),
+        (F.pmod(F.xxhash64(id_column), F.lit(8)) == 0).alias("guide"), _base_failed().alias("failed"), *MEASURES)
+    steps = _steps(known.filter("not failed and (guide or not good)"), limit)
+    values = {name: value for name, (value, _) in rules().items()}
+    first = F.coalesce(*[F.when(~F.col("failed") & (values[name] > cutoff), i) for i, (name, cutoff) in enumerate(steps)],
+                       F.lit(len(steps)))
+    # texts by the first step that rejects them; the tested good ones, all good ones and the bad ones, under None for all strata
+    tested, good, bad = (defaultdict(lambda: np.zeros(len(steps) + 1, np.int64)) for _ in range(3))
+    for row in known.groupBy("stratum", "good", "guide", first.alias("step")).count().collect():
+        for name in (row.stratum, None):
+            for table in ([good] if row.guide else [good, tested]) if row.good else [bad]:
+                table[name][row.step] += row["count"]
+
+    level = error / max(1, len(good))
+    proven = lambda name, rejected: rejects_few(int(rejected), int(tested[name].sum()), limit, level)
+    chosen: dict[str | None, dict[str, float]] = {}
+    for name in list(good):
+        source = name if proven(name, 0) else None
+        rejected = np.cumsum(tested[source])[:-1]
+        passed = next((i for i, count in enumerate(rejected) if not proven(source, count)), len(steps))
+        if source != name:
+            passed = min(passed, int((np.cumsum(good[name])[:-1] <= limit * good[name].sum()).sum()))
+        gain = np.cumsum(bad[source])[:passed] / max(1, bad[source].sum()) - rejected[:passed] / max(1, tested[source].sum())
+        used = passed - int(np.append(gain[::-1], 0).argmax())
+        chosen[name] = dict(steps[:used])
     return chosen
 
 
-def judge(measured: DataFrame, cutoffs: dict[str, dict[str, float]], stratum_column: str) -> DataFrame:
+def judge(measured: DataFrame, cutoffs: dict[str | None, dict[str, float]], stratum_column: str) -> DataFrame:
     """Add ``base_failed`` (under ten words, or over a fifth of them repeated) and ``kept`` to measured texts.
 
-    Strata without cutoffs are judged by the base rules alone.
+    Strata that ``cutoffs`` does not name are judged by those under None, if there are any, and by the base rules.
     """
     stratum = F.coalesce(F.col(stratum_column).cast("string"), F.lit(""))
+    named = [name for name in cutoffs if name is not None]
     rejected = F.lit(False)
     for name, found in cutoffs.items():
+        own = ~stratum.isin(named) if name is None else stratum == name
         for rule, cutoff in found.items():
-            rejected = rejected | ((stratum == name) & (rules()[rule][0] > cutoff))
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~rejected)
+            rejected = rejected | (own & (rules()[rule][0] > cutoff))
+    return measured.withColumn("base_failed", _base_failed()).withColumn("kept", ~F.col("base_failed") & ~rejected)

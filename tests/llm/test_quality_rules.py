@@ -47,3 +47,21 @@ def test_few_good_texts_are_rejected(spark):
     bad = [r.kept for r in found if not r.quality]
     assert good.count(False) <= 0.05 * len(good) and bad.count(False) > 0.7 * len(bad)
     assert choose_cutoffs(table.limit(0), "lang") == {}
+
+
+def test_few_labels_still_filter(spark):
+    draw = random.Random(4)
+    rows = []
+    for lang, count in (("many", 2000), ("some", 400), ("few", 60)):
+        for i in range(count):
+            good = i % 10 > 0
+            rows.append((len(rows), lang, int(good), 200, 1000 + draw.randrange(100), 0 if good else draw.randrange(80, 400), 0,
+                         draw.choice([0, 0, 0, 0, 0, 0, 0, 0, 0, draw.randrange(40)])))
+    rows += [(-1, "unseen", None, 200, 1000, 300, 0, 0), (-2, "unseen", None, 200, 1000, 0, 0, 0)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, quality int, " + ", ".join(f"{m} long" for m in MEASURES))
+    found = judge(table, choose_cutoffs(table, "lang"), "lang").collect()
+    for lang in ("many", "some", "few"):
+        good = [r.kept for r in found if r.lang == lang and r.quality == 1]
+        assert good.count(False) <= 0.02 * len(good)
+        assert not any(r.kept for r in found if r.lang == lang and r.quality == 0)
+    assert {r.doc_id: r.kept for r in found if r.doc_id < 0} == {-1: False, -2: True}
