@@ -29,6 +29,8 @@ FEATURE_BITS = 13
 #: Characters on either side of a digit or ``@`` that belong to its chain, up to the next white space.
 REACH = 16
 BATCH_CHAINS = 512
+#: Parts between white space that one number can have, at most.
+ITEM_PARTS = 24
 
 _EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _EMAIL_HERE = re.compile(_EMAIL)
@@ -37,6 +39,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]+")
+_PART = re.compile(r"\S+")
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\S")
 
 Span = tuple[str, int, int]
@@ -210,24 +213,73 @@ def _labels(tokens: list[re.Match], spans: list[Span]) -> np.ndarray:
     return labels
 
 
+def _items(kind: str, text: str, start: int, end: int) -> list[Span]:
+    """The items of one kind in a run: the run itself, or the parts between its gaps that cover most of it.
+
+    Neighbours stand in one run, so a run that cannot be of its kind, or has a second ``@`` or ``+``, is split.
+    In rows of short numbers some groups pass for a card by chance, so cards of several parts count only where they leave
+    one part of the run over at most.
+    """
+    def whole(low: int, high: int) -> bool:
+        return (text.count("@", low, high) < 2 and text.find("+", low + 1, high) < 0 or kind not in ("email", "phone")) \
+            and valid(kind, text[low:high])
+
+    if whole(start, end):
+        return [(kind, start, end)]
+    parts = [m.span() for m in _PART.finditer(text, start, end)]
+    best: list[tuple[int, int]] = [(0, 0)] * (len(parts) + 1)  # characters covered from each part on, and the parts of its item
+    digits = [sum(map(str.isdecimal, text[low:high])) for low, high in parts]
+    for i in range(len(parts) - 1, -1, -1):
+        best[i], length = (best[i + 1][0], 0), 0
+        for j in range(i, min(len(parts), i + ITEM_PARTS)):
+            length += digits[j]
+            if length > 19 and kind in ("card", "phone"):
+                break
+            covered = parts[j][1] - parts[i][0] + best[j + 1][0]
+            if covered > best[i][0] and whole(parts[i][0], parts[j][1]):
+                best[i] = covered, j + 1 - i
+    found, i = [], 0
+    while i < len(parts):
+        if best[i][1]:
+            found.append((i, i + best[i][1]))
+        i += best[i][1] or 1
+    covered = sum(b - a for a, b in found) >= len(parts) - 1
+    return [(kind, parts[a][0], parts[b - 1][1]) for a, b in found if kind != "card" or covered or b - a == 1]
+
+
+def _apart(span: Span, known: list[Span]) -> bool:
+    return all(span[2] <= start or span[1] >= end for _, start, end in known)
+
+
 def _added(text: str, chains: list[list[re.Match]], labels: list[np.ndarray], known: list[Span]) -> list[Span]:
-    """Runs of one label as spans, if they can be of that kind and touch no known span."""
+    """Items in runs of one label, if they touch no known span."""
     added = []
     for tokens, found in zip(chains, labels):
         edges = np.flatnonzero(np.diff(found, prepend=0, append=0))
         for a, b in zip(edges, edges[1:]):
             if found[a]:
-                kind, start, end = KINDS[found[a] - 1], tokens[a].start(), tokens[b - 1].end()
-                if valid(kind, text[start:end]) and all(end <= s or start >= e for _, s, e in known):
-                    added.append((kind, start, end))
+                items = _items(KINDS[found[a] - 1], text, tokens[a].start(), tokens[b - 1].end())
+                added += [item for item in items if _apart(item, known)]
     return added
 
 
+def neighbour_spans(text: str, known: list[Span]) -> list[Span]:
+    """Card and phone numbers that the patterns join with a neighbour and so drop; ``known`` are the pattern spans."""
+    found: list[Span] = []
+    for kind, pattern in (("phone", _PHONE), ("card", _CARD)):
+        for match in pattern.finditer(text):
+            if not valid(kind, match.group()):
+                found += [item for item in _items(kind, text, *match.span())
+                          if _apart(item, known + found) and (kind == "card" or text[item[1]] == "+")]
+    return found
+
+
 def pattern_labels(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    rows: int = TRAINING_ROWS) -> DataFrame:
     """A small labelled table (text, spans) from texts in which the patterns find something.
 
-    At most ``rows`` texts, chosen by a hash of the identifier.  Each comes twice, the second time without the plus signs of its phone
+    Neighbours that the patterns take for one number are marked one by one.  At most ``rows`` texts, chosen by a hash
+    of the identifier.  Each comes twice, the second time without the plus signs of its phone
     numbers, which the patterns would miss.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,6 +287,7 @@ def pattern_labels(docs: DataFrame, id_column: str = "doc_id", text_column: str
             texts, spans = [], []
             for text in batch.column(0).to_pylist():
                 found = pattern_spans(text)
+                found = sorted(found + neighbour_spans(text, found), key=lambda span: span[1])
                 texts.append(text)
                 spans.append(found)
                 phones = [start for kind, start, _ in found if kind == "phone"]
@@ -276,7 +329,8 @@ def fit_field(labelled: DataFrame) -> TokenField:
 
 
 def find_personal_data(docs: DataFrame, field: TokenField, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``found`` (pattern spans) and ``added`` (further spans of the field) of every row.
+    """``doc_id``, ``found`` (pattern spans), ``split`` (numbers that the patterns join with a neighbour and so drop) and
+    ``added`` (further spans of the field) of every row.
 
     Spans are structs of kind, start and end in code points.  Null counts as empty.  Identifiers are passed on, null
     and repeated ones too.  Other columns are ignored.
@@ -288,9 +342,11 @@ def find_personal_data(docs: DataFrame, field: TokenField, id_column: str = "doc
             chains = [list(_chains(text)) for text in texts]
             flat = [tokens for own in chains for tokens in own]
             labels = iter(decode(field, [_token_features(tokens) for tokens in flat]))
-            added = [_added(text, own, [next(labels) for _ in own], spans) for text, own, spans in zip(texts, chains, known)]
+            split = [neighbour_spans(text, spans) if _MARK.search(text) else [] for text, spans in zip(texts, known)]
+            added = [_added(text, own, [next(labels) for _ in own], spans + more)
+                     for text, own, spans, more in zip(texts, chains, known, split)]
             yield pa.record_batch([batch.column(0), *[pa.array(
                 [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in column], _SPANS)
-                for column in (known, added)]], names=["doc_id", "found", "added"])
+                for column in (known, split, added)]], names=["doc_id", "found", "split", "added"])
 
-    return text_rows(docs, id_column, text_column).mapInArrow(run, f"doc_id long, found {_SPANS_DDL}, added {_SPANS_DDL}")
+    return text_rows(docs, id_column, text_column).mapInArrow(run, f"doc_id long, found {_SPANS_DDL}, split {_SPANS_DDL}, added {_SPANS_DDL}")

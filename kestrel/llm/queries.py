@@ -77,7 +77,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     found = find_personal_data(documents, fit_field(pattern_labels(documents)))
     kinds = F.array(*map(F.lit, KINDS))
-    ordered = F.array_sort(F.transform(F.concat("found", "added"), lambda s: F.struct(
+    ordered = F.array_sort(F.transform(F.concat("found", "split", "added"), lambda s: F.struct(
         s["start"], F.array_position(kinds, s["kind"]).alias("order"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return found.select(
         "doc_id", *[_number_of(kind) for kind in KINDS],

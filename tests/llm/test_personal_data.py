@@ -64,3 +64,15 @@ def test_without_labels_nothing_is_added(documents):
     assert find_personal_data(documents([]), field).count() == 0
     (row,) = find_personal_data(documents([(None, "1 (187) 555-8851")]), field).collect()
     assert row.added == [] and fit_field(pattern_labels(documents([]))).transition.shape == (5, 5)
+
+
+def test_neighbours_are_found_one_by_one(documents):
+    # invented numbers: the cards are well-known test numbers, the phones have the 555 of fiction
+    field = fit_field(pattern_labels(documents(list(enumerate(texts(400, 5))))))
+    probe = ["lorem 4111111111111111 5500000000000004 ipsum", "dolor +1 (826) 555-4081 190.137.223.204 sit",
+             "lorem 4111 1111 1111 1111 5500 0000 0000 0004 ipsum", "sit amet 1 (187) 555-8851 1 (187) 555-8852 lorem",
+             "years " + " ".join(map(str, range(1900, 2000)))]
+    found = {r.doc_id: [probe[r.doc_id][s.start:s.end] for s in sorted([*r.found, *r.split, *r.added], key=lambda s: s.start)]
+             for r in find_personal_data(documents(list(enumerate(probe))), field).collect()}
+    assert found == {0: ["4111111111111111", "5500000000000004"], 1: ["+1 (826) 555-4081", "190.137.223.204"],
+                     2: ["4111 1111 1111 1111", "5500 0000 0000 0004"], 3: ["1 (187) 555-8851", "1 (187) 555-8852"], 4: []}
