@@ -29,6 +29,7 @@ FEATURE_BITS = 13
 #: Characters on either side of a digit or ``@`` that belong to its chain, up to the next white space.
 REACH = 16
 BATCH_CHAINS = 512
+BATCH_TOKENS = 1 << 16
 #: Parts between white space that one number can have, at most.
 ITEM_PARTS = 24
 
@@ -39,6 +40,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]+")
+_SPACE = re.compile(r"\s")
 _PART = re.compile(r"\S+")
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\S")
 
@@ -82,15 +84,20 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _chains(text: str) -> Iterator[list[re.Match]]:
-    """Tokens around digits and ``@``; neighbouring reaches join."""
+    """Tokens around digits and ``@``, in whole words; neighbouring reaches join."""
     low = high = -1
     for mark in _MARK.finditer(text):
+        if mark.end() + REACH <= high:
+            continue
         start = max(0, mark.start() - REACH)
+        while start > max(high, 0) and not text[start - 1].isspace():
+            start -= 1
         if start > high:
             if high > 0:
                 yield list(_TOKEN.finditer(text, low, high))
             low = start
-        high = min(len(text), mark.end() + REACH)
+        space = _SPACE.search(text, max(high, mark.end() + REACH))
+        high = space.start() if space else len(text)
     if high > 0:
         yield list(_TOKEN.finditer(text, low, high))
 
@@ -186,8 +193,11 @@ def decode(field: TokenField, features: list[np.ndarray]) -> list[np.ndarray]:
     """The most likely label chain of each input, by Viterbi over chains of similar length at once."""
     order = sorted(range(len(features)), key=lambda i: len(features[i]))
     found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(features)
-    for low in range(0, len(order), BATCH_CHAINS):
-        chosen = order[low:low + BATCH_CHAINS]
+    while order:
+        # long chains go in smaller batches, since all are padded to the longest
+        count = next((i for i in range(1, min(len(order), BATCH_CHAINS)) if (i + 1) * len(features[order[i]]) > BATCH_TOKENS),
+                     min(len(order), BATCH_CHAINS))
+        chosen, order = order[:count], order[count:]
         block, real = _padded([features[i] for i in chosen])
         score = field.emission[block].sum(axis=2)
         best, back = score[:, 0], np.zeros(score.shape, np.int64)

@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 
-from kestrel.llm.personal_data import (KINDS, TokenField, decode, find_personal_data, fit_field, pattern_labels,
+from kestrel.llm.personal_data import (KINDS, TokenField, _chains, decode, find_personal_data, fit_field, pattern_labels,
                                        pattern_spans, train_field, valid)
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -76,3 +76,18 @@ def test_neighbours_are_found_one_by_one(documents):
              for r in find_personal_data(documents(list(enumerate(probe))), field).collect()}
     assert found == {0: ["4111111111111111", "5500000000000004"], 1: ["+1 (826) 555-4081", "190.137.223.204"],
                      2: ["4111 1111 1111 1111", "5500 0000 0000 0004"], 3: ["1 (187) 555-8851", "1 (187) 555-8852"], 4: []}
+
+
+def test_chains_hold_whole_words():
+    # an invented address with a long name and a long domain that has no ASCII form
+    address = "maximiliane.von.und.zu.musterhausen@bürgermeisteramtsverwaltung.example"
+    (chain,) = _chains(f"lorem ipsum {address} dolor")
+    assert chain[0].start() <= 12 and chain[-1].end() >= 12 + len(address)
+    draw = random.Random(8)
+    for _ in range(2000):
+        text = "".join(draw.choice("ab.é \n1@" if draw.random() < 0.2 else "abcd ") for _ in range(draw.randrange(200)))
+        chains = list(_chains(text))
+        edges = [(tokens[0].start(), tokens[-1].end()) for tokens in chains]
+        assert all((a == 0 or text[a - 1].isspace()) and (b == len(text) or text[b].isspace()) for a, b in edges)
+        assert all(b < c for (_, b), (c, _) in zip(edges, edges[1:]))
+        assert all(any(a <= m.start() and m.end() <= b for a, b in edges) for m in re.finditer("[0-9@]+", text))
