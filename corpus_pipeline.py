@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model).filter("score < 0.5").select(*docs.columns)
 
 
+def _one_of_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each group; ``grouped`` gives (row_key, group) of rows with a ``row_key``.
+
+    Rows are told apart by a key of their own, so those without a ``doc_id`` or with a repeated one count like all others.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    first = (grouped(keyed).join(keyed.select("row_key", "doc_id"), "row_key").groupBy("group")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_key")).alias("first")))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of identical texts."""
-    return docs.join(exact_copies(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return _one_of_each(docs, lambda keyed: exact_copies(keyed, "row_key").select(
+        F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by similar word sequences (five words, 0.8)."""
-    first = join_similar_texts(docs, shingle_words=5, percent=80).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return _one_of_each(docs, lambda keyed: join_similar_texts(keyed, "row_key", shingle_words=5, percent=80).select(
+        F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,3 +51,14 @@ def test_personal_data_columns(spark, odd):
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == kind for s in spans) for kind in KINDS]
         assert set(written) <= set(row.spans.split(","))
+
+
+def test_dedup_stages_tell_rows_apart_without_identifiers(documents, spark):
+    long = " ".join(f"word{i}" for i in range(100))
+    rows = [(None, "clean text"), (None, "other text"), (None, "same"), (5, "same"), (3, "same"), (7, "loaded twice"),
+            (7, "loaded twice"), (8, long), (8, long + " end"), (None, None)]
+    exact = corpus_pipeline.drop_copies(spark, documents(rows), "")
+    assert sorted(map(str, map(tuple, exact.collect()))) == sorted(map(str, [
+        (None, "clean text"), (None, "other text"), (3, "same"), (7, "loaded twice"), (8, long), (8, long + " end"), (None, None)]))
+    near = corpus_pipeline.drop_near_copies(spark, documents(rows[:2] + rows[7:9]), "").collect()
+    assert sorted(str(r.doc_id) for r in near) == ["8", "None", "None"]
