@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.exact_dedup import exact_copies
+from kestrel.llm.fill_in_middle import fill_in_middle, restored_text
 from kestrel.llm.line_dedup import remove_repeated_lines
 from kestrel.llm.mixing import MixPlan, fit_domains, fit_rates, with_rates
 from kestrel.llm.packing import pack_texts
 from kestrel.llm.personal_data import KINDS, find_personal_data, fit_field, pattern_labels
+from kestrel.llm.quality_ranking import fit_quality, measure_quality, score_quality
 from kestrel.llm.quality_rules import MEASURES, choose_cutoffs, judge, measure_texts
 from kestrel.llm.similarity_join import join_similar_texts
 from kestrel.llm.substring_dedup import remove_repeated_passages
 from kestrel.llm.tables import stored
 from kestrel.llm.token_counts import count_tokens
 from kestrel.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from kestrel.llm.whitening import whitened_vectors
 
 #: Share of the tokens that each language gets in the training mix.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
@@ -118,3 +121,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each document's tokens in training sequences of 1024."""
     return pack_texts(_table(spark, folder, "documents"), window=1024)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading principal components of every embedding, scaled to unit variance.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    white = whitened_vectors(_table(spark, folder, "embeddings"), components=8, scale=1024, shift=100000)
+    return white.select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                        "explained", "identity_error")
+
+
+def middle_last_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document rearranged for training on missing middles, and of the text restored from it."""
+    made = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"), seed=7)
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                       digest(restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, learnt from pairs of good and bad ones; ``held_out`` marks those whose labels the model never saw."""
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == 2
+    measured = stored(measure_quality(_table(spark, folder, "documents")), "features")
+    model = fit_quality(measured, _table(spark, folder, "labels").filter(~held_out))
+    return score_quality(measured, model).select("doc_id", held_out.alias("held_out"), "score",
+                                                 (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -16,7 +16,7 @@ def test_reports_cover_every_document(spark, request, folder):
     count = spark.read.parquet(f"{folder}/documents.parquet").count()
     for report in (queries.repeated_passages, queries.similar_documents, queries.quality_verdicts, queries.language_mix,
                    queries.personal_data, queries.identical_documents, queries.token_counts, queries.repeated_lines,
-                   queries.toxicity_scores):
+                   queries.toxicity_scores, queries.middle_last_documents, queries.quality_scores):
         rows = report(spark, folder).select("doc_id").collect()
         assert len(rows) == count == len(set(rows)), report.__name__
     assert queries.packed_sequences(spark, folder).select("doc_id").distinct().count() == count
@@ -31,6 +31,22 @@ def test_good_documents_are_kept_and_toxic_ones_found(spark, sf001):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in scores)
     held_out = [(r.predicted == labels[r.doc_id].toxic) for r in scores if r.held_out]
     assert sum(held_out) > 0.85 * len(held_out)
+    ranked = [r for r in queries.quality_scores(spark, sf001).collect() if r.doc_id in labels]
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in ranked)
+    assert sum(r.predicted == labels[r.doc_id].quality for r in ranked if r.held_out) > 0.95 * sum(r.held_out for r in ranked)
+
+
+def test_rearranged_documents_restore_exactly(spark, odd):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    for row in queries.middle_last_documents(spark, odd).collect():
+        assert row.restored_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_whitened_embeddings_have_unit_covariance(spark, request, folder):
+    rows = queries.whitened_embeddings(spark, request.getfixturevalue(folder)).toPandas()
+    white = rows.sort_values(["vec_id", "component"]).whitened.to_numpy().reshape(-1, 8)
+    assert len(white) == rows.n[0] and abs(white.T @ white / len(white) - [[i == j for i in range(8)] for j in range(8)]).max() < 1e-9
 
 
 def test_pipeline(spark, sf001):
