@@ -21,12 +21,14 @@ from kestrel.operators import features as FT
 from kestrel.functions.calendar import hour_start
 from kestrel.operators.demand import latest_reports, typed_reports, with_series_position
 from kestrel.operators.forecast import forecast_ahead
+from kestrel.operators.series import POSITION, SERIES_SIZE
 from kestrel.operators.scaling import ScalerModel, fit_scaler
 from kestrel.operators.split import label_split, remainder_distinct
 from kestrel.plans.demand_reports import TYPED_DEMAND_SQL, typed_demand
 from kestrel.session import stored
 from kestrel.sources.csv import publish_single_csv, read_series_csv
 from kestrel.sources.models import save_scaler
+from kestrel.sources.schemas import as_schema, infer_types, load_types, numeric_columns, read_text_csv, save_types
 from kestrel.sources.tables import forest_nodes
 
 FEATURES = FT.feature_names(5)
@@ -61,7 +63,7 @@ def demand_feature_table(typed: DataFrame, test_fraction: float = TEST_FRACTION)
     """Typed reports with the nine features (filled count as ``num_orders``) and ``split``."""
     positioned = with_series_position(typed)
     feats = FT.demand_features(typed, positioned=positioned)
-    return label_split(feats, test_fraction)
+    return label_split(feats, test_fraction).drop(POSITION, SERIES_SIZE)
 
 
 def _feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +71,12 @@ def _feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_demand_scaler(table: DataFrame) -> ScalerModel:
-    """Fit the z-score scaler of the nine features on the training rows only."""
-    return fit_scaler(table.where(F.col("split") == "train"), FEATURES, center=True)
+    """Fit the z-score scaler on the training rows only.
+
+    Features are all numeric columns but the zone and the count, in the table's order: new columns need no new code.
+    """
+    names = numeric_columns(table.schema, besides=["zone_id", TARGET])
+    return fit_scaler(table.where(F.col("split") == "train"), names, center=True)
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +158,7 @@ SELECT * FROM (
 
 
 def scaled_split(table: DataFrame, scaler: ScalerModel) -> DataFrame:
-    """split, zone_id, datetime, the nine scaled features, then the filled count."""
+    """split, zone_id, datetime, the scaled features, then the filled count."""
     return scaler.transform(table, keep=["split", "zone_id", "datetime"], after=[TARGET])
 
 
@@ -235,17 +241,26 @@ SERIES_ORDER = ["zone_id", "datetime", TARGET]
 def run_demand_job(spark: SparkSession, input_csv: str, output_folder: str,
                    test_fraction: float = TEST_FRACTION, time_column: str = "datetime",
                    count_column: str = "num_orders",
-                   zone_column: str | None = "zone_id") -> dict[str, str]:
-    """CSV of demand reports -> ``train.csv``, ``test.csv`` and a saved scaler.
+                   zone_column: str | None = "zone_id", schema_folder: str | None = None) -> dict[str, str]:
+    """CSV of demand reports -> ``train.csv``, ``test.csv``, the inferred schema and a saved scaler.
 
     Reads the time ('yyyy-MM-dd HH:mm:ss' text), the count and the zone from the
     columns of these names (no zone column: all rows are one series), builds features before splitting, fits the scaler on train, saves it with
     feature names and order under ``scaler/`` (replacing only that folder) and
     publishes each set as one named CSV without split, zone and time columns.
+    Every other numeric column of the files becomes a feature too, nulls as 0.  Types are inferred and saved
+    under ``schema/``; ``schema_folder`` names such a folder of an earlier run to take them from instead.
     The feature table is persisted for the fit and the two writes.
     """
     out = output_folder.rstrip("/")
-    typed = typed_reports(read_series_csv(spark, input_csv, time_column, count_column, zone_column))
+    types = load_types(spark, schema_folder) if schema_folder else load_types(
+        spark, save_types(infer_types(read_text_csv(spark, input_csv)), f"{out}/schema"))
+    schema = as_schema(types)
+    others = numeric_columns(schema, besides=[time_column, count_column, zone_column])
+    if clash := sorted({"zone_id", "datetime", TARGET, "split", *FEATURES} & set(others)):
+        raise ValueError(f"columns named like the job's own: {', '.join(clash)}")
+    reports = read_series_csv(spark, input_csv, time_column, count_column, zone_column, [schema[name] for name in others])
+    typed = typed_reports(reports.fillna(0, subset=others) if others else reports)
     table = demand_feature_table(typed, test_fraction).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         scaler = fit_demand_scaler(table)
@@ -256,7 +271,7 @@ def run_demand_job(spark: SparkSession, input_csv: str, output_folder: str,
             rows = scaled.where(F.col("split") == name).drop("split")
             paths[name] = publish_single_csv(rows, f"{out}/{name}.csv", order=SERIES_ORDER,
                                              drop=["zone_id", "datetime"])
-        paths["scaler"] = f"{out}/scaler"
+        paths |= {"scaler": f"{out}/scaler", "schema": schema_folder or f"{out}/schema"}
         return paths
     finally:
         table.unpersist()

@@ -26,6 +26,7 @@ from kestrel.sources.csv import publish_single_csv, read_listings_csv, read_publ
 from kestrel.sources.csv import write_csv
 from kestrel.sources.keyed import merge_rows
 from kestrel.sources.models import save_scaler
+from kestrel.sources.schemas import NUMERIC, data_type, infer_types
 from kestrel.sources.tables import car_listings
 
 # Listings with parsed numbers and the cleaning verdict (DuckDB).
@@ -535,3 +536,10 @@ def run_listings_local(spark: SparkSession, input_csv, target_file: str) -> dict
     finally:
         clean.unpersist()
     return {"profile": profile, "rows_after_filtering": scaler.rows, "file": target_file}
+
+
+def listings_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Type of each raw listings column as its texts allow, and whether it is a feature to predict the price from."""
+    types = infer_types(_raw(spark, folder)).withColumn("data_type", data_type())
+    return types.select("position", "column_name", "data_type", "missing",
+                        (F.col("data_type").isin(*NUMERIC) & (F.col("column_name") != "Price")).alias("is_feature"))
