@@ -162,12 +162,14 @@ def scaled_split(table: DataFrame, scaler: ScalerModel) -> DataFrame:
     return scaler.transform(table, keep=["split", "zone_id", "datetime"], after=[TARGET])
 
 
-def demand_train_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Both sets of the demand job in one table, labelled by ``split``.
+def stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Unscaled features of both sets, stored once for the fit and the result."""
+    return stored(_feature_table(spark, folder).select("split", "zone_id", "datetime", *FEATURES, TARGET), "features")
 
-    The features are stored once, for the fit and the result.
-    """
-    table = stored(_feature_table(spark, folder).select("split", "zone_id", "datetime", *FEATURES, TARGET), "features")
+
+def demand_train_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sets of the demand job in one table, labelled by ``split``."""
+    table = stored_features(spark, folder)
     return scaled_split(table, fit_demand_scaler(table))
 
 

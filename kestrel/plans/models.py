@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import listings as L
-from kestrel.plans.demand_job import FEATURES, TARGET, demand_train_test
+from kestrel.operators.scaling import ScalerModel
+from kestrel.plans.demand_job import FEATURES, TARGET, fit_demand_scaler, scaled_split, stored_features
 from kestrel.plans.listings_job import clean_table, fit_listings_scaler
+from kestrel.session import scratch_path
+from kestrel.sources.models import forest_node_rows
+from kestrel.sources.tables import FOREST_NODES_SCHEMA
 
 SEED = 7
 CATEGORY_WIDTH = 512
@@ -31,24 +35,50 @@ def demand_forest_pipeline(num_trees: int = 40, max_depth: int = 8) -> Pipeline:
     ])
 
 
-def train_demand_forest(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame]:
-    """Fit the forest on the training rows; return it and the scaled table with splits."""
-    scaled = demand_train_test(spark, folder)
+def fit_demand_forest(spark: SparkSession, folder: str) -> tuple[PipelineModel | None, DataFrame, ScalerModel]:
+    """The forest fitted on the training rows (None without any), the scaled table with splits and its scaler."""
+    table = stored_features(spark, folder)
+    scaler = fit_demand_scaler(table)
+    scaled = scaled_split(table, scaler)
     train = scaled.where(F.col("split") == "train").withColumn(TARGET, F.col(TARGET).cast("double"))
-    return demand_forest_pipeline().fit(train), scaled
+    return (demand_forest_pipeline().fit(train) if scaler.rows else None), scaled, scaler
+
+
+def train_demand_forest(spark: SparkSession, folder: str) -> tuple[PipelineModel | None, DataFrame]:
+    """Fit the forest on the training rows; return it and the scaled table with splits."""
+    return fit_demand_forest(spark, folder)[:2]
 
 
 def demand_forest_train(spark: SparkSession, folder: str) -> DataFrame:
     """One-step-ahead forecasts of the held-out rows by a forest trained on the training rows."""
     model, scaled = train_demand_forest(spark, folder)
     test = scaled.where(F.col("split") == "test")
-    return model.transform(test).select("zone_id", "datetime", TARGET, "prediction")
+    forecast = model.transform(test) if model else test.withColumn("prediction", F.lit(None).cast("double"))
+    return forecast.select("zone_id", "datetime", TARGET, "prediction")
+
+
+def publish_demand_forest(spark: SparkSession, folder: str, model_folder: str) -> DataFrame:
+    """Train the demand forest, save it under ``model_folder`` and return it one row per node, as the scoring jobs read it.
+
+    The saved pipeline carries its feature names and order and takes scaled features; the node rows take unscaled ones.
+    """
+    model, _, scaler = fit_demand_forest(spark, folder)
+    if model is None:
+        return spark.createDataFrame([], FOREST_NODES_SCHEMA)
+    return forest_node_rows(spark, save_model(model, model_folder), model.stages[-1].uid, scaler)
+
+
+def demand_forest_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Node rows of a forest freshly trained on the demand rows."""
+    return publish_demand_forest(spark, folder, scratch_path(spark, "forest"))
 
 
-def run_forest_training(spark: SparkSession, folder: str, model_folder: str) -> str:
-    """Train the demand forest and save it with its feature names and order."""
-    model, _ = train_demand_forest(spark, folder)
-    return save_model(model, model_folder)
+def run_forest_training(spark: SparkSession, folder: str, model_folder: str, nodes_path: str | None = None) -> str:
+    """Train the demand forest and save it; ``nodes_path`` also gets its node rows, replacing an older forest."""
+    nodes = publish_demand_forest(spark, folder, model_folder)
+    if nodes_path:
+        nodes.coalesce(1).write.mode("overwrite").parquet(nodes_path)
+    return model_folder
 
 
 def listing_price_pipeline() -> Pipeline:
