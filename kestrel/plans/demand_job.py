@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from kestrel.functions.forest import Forest, forest_prediction, load_forest
 from kestrel.operators import features as FT
 from kestrel.functions.calendar import hour_start
-from kestrel.operators.demand import latest_reports, typed_reports, with_series_position
+from kestrel.operators.demand import SERIES_KEY, latest_reports, series_order, typed_reports, with_series_position
 from kestrel.operators.forecast import forecast_ahead
 from kestrel.operators.series import POSITION, SERIES_SIZE
 from kestrel.operators.scaling import ScalerModel, fit_scaler
-from kestrel.operators.split import label_split, remainder_distinct
+from kestrel.operators.split import label_split, remainder_distinct, split_series
 from kestrel.plans.demand_reports import TYPED_DEMAND_SQL, typed_demand
 from kestrel.session import stored
 from kestrel.sources.csv import publish_single_csv, read_series_csv
@@ -115,8 +115,8 @@ SELECT zone_id, datetime, num_orders, month, day, day_of_week,
 
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid report labelled 'train' or 'test': the last tenth of every zone series is test."""
-    positioned = with_series_position(typed_demand(spark, folder))
-    return label_split(positioned).select("zone_id", "datetime", TARGET, "split")
+    typed = typed_demand(spark, folder).select("zone_id", "datetime", TARGET)
+    return split_series(typed, SERIES_KEY, series_order(), hour_start("datetime"), TEST_FRACTION)
 
 
 TEMPORAL_SPLIT_SQL = SERIES_FEATURES_SQL + """

@@ -1,5 +1,7 @@
+import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,19 @@ def test_histogram_edges_and_constant_column(spark):
     assert [(r.lower, r.upper, r["count"]) for r in rows] == [(4.5, 5.0, 0), (5.0, 5.5, 2)]
 
 
+def test_kernel_density_equals_the_sum_over_all_values(spark):
+    draw = np.random.default_rng(4)
+    values = np.concatenate([draw.lognormal(8, 1, 4000), draw.normal(50000, 3, 300), [90000.0] * 5, [-7.25]])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),), (float("inf"),)], "x double").repartition(5)
+    rows = P.kernel_density(df, "x").orderBy("point").collect()
+    h = values.std(ddof=1) * len(values) ** -0.2
+    at = np.linspace(values.min(), values.max(), 200)
+    exact = np.exp(-0.5 * ((at[:, None] - values) / h) ** 2).sum(axis=1) / (len(values) * h * math.sqrt(2 * math.pi))
+    assert [r.point for r in rows] == list(range(200)) and np.allclose([r.x for r in rows], at)
+    assert np.allclose([r.density for r in rows], exact, rtol=1e-7, atol=1e-60)
+    assert np.allclose([r.scaled for r in rows], exact * len(values) * (at[-1] - at[0]) / 50, rtol=1e-7, atol=1e-60)
+
+
 def test_kernel_density_values(spark):
     df = spark.createDataFrame([(float(x),) for x in range(5)], "x double")
     rows = P.kernel_density(df, "x", points=3).orderBy("point").collect()

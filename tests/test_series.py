@@ -1,15 +1,18 @@
 """Blocked look-back windows equal one plain window over the whole series."""
 
 import datetime as dt
+import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.calendar import hour_start
-from kestrel.operators.demand import typed_reports, with_series_position
+from kestrel.operators.demand import series_order, typed_reports, with_series_position
 from kestrel.operators.series import lookback_window, with_position
+from kestrel.operators.split import label_split, split_series
 
 ROWS = st.lists(
     st.tuples(st.integers(1, 3), st.integers(0, 40), st.one_of(st.none(), st.integers(0, 9))),
@@ -77,3 +80,23 @@ def test_positions_do_not_depend_on_the_bucket(spark):
     found = [sorted(map(str, with_series_position(typed, bucket=bucket).drop("_bucket").collect()))
              for bucket in (F.to_date, hour_start, F.col, lambda _: F.lit(0))]
     assert found[0] == found[1] == found[3] and len(found[2]) == 900
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.1, 0.37, 0.9])
+def test_split_by_selection_equals_positions(spark, fraction):
+    draw = random.Random(3)
+    start = dt.datetime(2024, 1, 1)
+    sizes = {0: 4, 1: 60, 3: 9, 9: 700}
+    rows = [(zone, start + dt.timedelta(minutes=draw.randrange(60 * zone * zone + 1)), draw.choice([None, 1, 2, 3]))
+            for zone, size in sizes.items() for _ in range(size)] + [(None, start, 1)] * 11
+    table = spark.createDataFrame(rows, "zone_id long, datetime timestamp_ntz, num_orders int").repartition(4)
+    found = split_series(table, ["zone_id"], series_order(), hour_start("datetime"), fraction)
+    expected = label_split(with_series_position(table), fraction).select(found.columns)
+    count = lambda frame: sorted(map(str, frame.groupBy(*found.columns).count().collect()))
+    assert count(found) == count(expected)
+
+
+def test_only_the_bucket_with_the_cut_is_sorted(spark):
+    rows = spark.range(100).selectExpr("id % 3 as k", "id as at")
+    plan = split_series(rows, ["k"], [F.col("at")], F.floor(F.col("at") / 10))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
