@@ -9,6 +9,8 @@ each report with its statement.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -420,24 +422,23 @@ SELECT zone_id, datetime, num_orders, received_at, CAST(datetime AS DATE) AS day
 
 
 def run_demand_ingest(spark: SparkSession, input_csv: str, table: str, quarantine: str) -> dict:
-    """Load raw report CSV files into a table partitioned by day, quarantining bad times.
+    """Load raw report CSV files into a table partitioned by load and day, quarantining bad times.
 
-    Rows carry the ``load`` they came with, named after the input path: loading the same
-    files again replaces their rows, and other loads stay.
+    A load is named after the input path.  Loading the same files again replaces all its rows,
+    also those that corrected files no longer hold, and other loads stay.
     """
-    load = F.md5(F.lit(input_csv))
+    load = hashlib.md5(input_csv.encode()).hexdigest()
     raw = read_demand_csv(spark, input_csv)
-    (typed_with_day(raw).withColumn("load", load)
-     .repartition("day", F.pmod(F.xxhash64("zone_id"), F.lit(4)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "load").parquet(table))
-    (D.quarantined_reports(raw).withColumn("load", load)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load").parquet(quarantine))
+    (typed_with_day(raw).repartition("day", F.pmod(F.xxhash64("zone_id"), F.lit(4)))
+     .write.mode("overwrite").partitionBy("day").parquet(f"{table}/load={load}"))
+    D.quarantined_reports(raw).write.mode("overwrite").parquet(f"{quarantine}/load={load}")
     return {"table": table, "quarantine": quarantine}
 
 
-def run_demand_merge(raw: DataFrame, table: str) -> None:
-    """Merge new reports into the table of latest reports, keyed by zone and interval."""
-    latest = D.latest_reports(D.typed_reports(raw)).drop("reports")
-    merge_rows(latest, table, keys=["zone_id", "datetime"], order=["received_at", "num_orders"])
+def run_demand_merge(raw: DataFrame, table: str, load: str) -> None:
+    """Merge new reports into the table of latest reports, keyed by zone and interval, and count them.
+
+    ``load`` names the delivery; one that was merged before changes nothing.
+    """
+    merge_rows(D.latest_reports(D.typed_reports(raw)), table, keys=["zone_id", "datetime"],
+               order=["received_at", "num_orders"], sums=["reports"], load=load)

@@ -24,10 +24,10 @@ from kestrel.operators.scaling import ScalerModel, fit_scaler
 from kestrel.session import scratch_path, stored
 from kestrel.sources.csv import publish_single_csv, read_listings_csv, read_published_csv
 from kestrel.sources.csv import write_csv
-from kestrel.sources.keyed import merge_rows
+from kestrel.sources.keyed import create_table, merge_rows, read_merged
 from kestrel.sources.models import save_scaler
 from kestrel.sources.schemas import NUMERIC, data_type, infer_types
-from kestrel.sources.tables import car_listings
+from kestrel.sources.tables import CAR_LISTINGS_SCHEMA, car_listings
 
 # Listings with parsed numbers and the cleaning verdict (DuckDB).
 PARSED_LISTINGS_SQL = """
@@ -422,10 +422,31 @@ SELECT listing_id, DateCrawled, Price, Brand, Model, LastSeen, crawls FROM ranke
 """
 
 
+CRAWL_ORDER = ["DateCrawled", "Price", "LastSeen", "Model", "Brand"]
+CRAWL_KEYS = ["listing_id", "crawl"]
+
+
+def _crawl_rows(raw: DataFrame) -> DataFrame:
+    """One short row per crawl, with a hash that tells different ones of an advert apart."""
+    return raw.select("listing_id", F.xxhash64(*raw.columns).alias("crawl"), *CRAWL_ORDER)
+
+
+def create_adverts(spark: SparkSession, table: str) -> None:
+    """Begin a table of current adverts."""
+    create_table(spark, table, _crawl_rows(spark.createDataFrame([], CAR_LISTINGS_SCHEMA)).schema, CRAWL_KEYS, CRAWL_ORDER)
+
+
 def run_listings_merge(raw: DataFrame, table: str) -> None:
-    """Merge new crawls into the table of current adverts, keyed by listing."""
-    merge_rows(L.latest_crawl(raw).drop("crawls"), table, keys=["listing_id"],
-               order=["DateCrawled", "Price", "LastSeen", "Model", "Brand"])
+    """Merge new crawls into the table of current adverts; crawls that it has change nothing."""
+    merge_rows(_crawl_rows(raw), table, CRAWL_KEYS, CRAWL_ORDER)
+
+
+def current_adverts(spark: SparkSession, table: str) -> DataFrame:
+    """Per advert of a merged table: its latest crawl, as ``listings_latest_crawl`` picks it, and the number of distinct crawls."""
+    latest = read_merged(spark, table).groupBy("listing_id").agg(
+        F.max(F.struct(*CRAWL_ORDER)).alias("_latest"), F.count(F.lit(1)).alias("crawls"))
+    return latest.select("listing_id", *[F.col(f"_latest.{c}").alias(c) for c in ["DateCrawled", "Price", "Brand", "Model", "LastSeen"]],
+                         "crawls")
 
 
 def listings_price_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,3 +116,11 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_folder):
                    SR.stream_listings_clean, SR.stream_listings_upsert, SR.stream_score_requests):
         found = normalized(report(spark, tmp_folder).collect())
         assert found and found == normalized(report(spark, sf001).collect()), report.__name__
+
+
+def test_streams_over_empty_tables(spark, sf001, tmp_folder):
+    for name in ("taxi_demand", "car_listings"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{tmp_folder}/{name}.parquet")
+    for report in (SR.stream_zone_daily_totals, SR.stream_zone_hourly_on_time, SR.stream_listings_upsert):
+        found = report(spark, tmp_folder)
+        assert found.count() == 0 and len(found.columns) >= 4

@@ -42,7 +42,8 @@ def test_ingest_job_partitions_quarantines_and_replaces(spark, sf001, tmp_folder
     typed = spark.read.parquet(table)
     bad = spark.read.parquet(quarantine)
     assert typed.count() + bad.count() == raw.count()
-    assert any(name.startswith("day=") for name in os.listdir(table))
+    (load,) = [name for name in os.listdir(table) if name.startswith("load=")]
+    assert any(name.startswith("day=") for name in os.listdir(os.path.join(table, load)))
     assert typed.count() == R.demand_ingest_typed(spark, sf001).count()
 
 
@@ -55,3 +56,15 @@ def test_a_second_drop_keeps_the_first(spark, tmp_folder):
             f.write("zone_id,datetime,num_orders,received_at\n1,2023-03-01 09:00:00,5,\n2,bad,1,\n")
         R.run_demand_ingest(spark, path, table, quarantine)
     assert spark.read.parquet(table).count() == 2 and spark.read.parquet(quarantine).count() == 2
+
+
+def test_a_corrected_file_leaves_no_old_rows(spark, tmp_folder):
+    import os
+    table, quarantine, path = (os.path.join(tmp_folder, name) for name in ("t", "q", "a.csv"))
+    header = "zone_id,datetime,num_orders,received_at\n"
+    for rows in ("1,2023-03-01 09:00:00,5,\n1,2023-03-02 09:00:00,6,\n2,bad,1,\n", "1,2023-03-02 09:00:00,7,\n"):
+        with open(path, "w") as f:
+            f.write(header + rows)
+        R.run_demand_ingest(spark, path, table, quarantine)
+    assert [(str(r.day), r.num_orders) for r in spark.read.parquet(table).collect()] == [("2023-03-02", 7)]
+    assert spark.read.parquet(quarantine).count() == 0
