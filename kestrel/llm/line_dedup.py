@@ -21,10 +21,12 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     # exploding an array of one array makes Spark split each text once, however often the lines are read
     texts = text_rows(docs, id_column, text_column).select("doc_id", F.explode(F.array(split)).alias("lines"))
 
+    # two 64-bit hashes stand for a window, so that different ones do not meet by chance in a large corpus
+    hashes = lambda run: F.struct(F.xxhash64(run).alias("one"), F.xxhash64(F.lit(1), run).alias("two"))
     size = F.size("lines") - (window - 1)
     runs = F.arrays_zip(*[F.slice("lines", i + 1, size).alias(f"line{i}") for i in range(window)])
     windows = (texts.filter((size > 0) & F.col("doc_id").isNotNull())
-               .select("doc_id", F.posexplode(F.transform(runs, lambda run: F.xxhash64(run))).alias("line", "hash")))
+               .select("doc_id", F.posexplode(F.transform(runs, hashes)).alias("line", "hash")))
     first = (windows.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max(F.struct("doc_id", "line")).alias("last"))
              .filter("first != last").select("hash", "first"))
     later = windows.join(first, "hash").filter(F.struct("doc_id", "line") != F.col("first"))

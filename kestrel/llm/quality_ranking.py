@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from kestrel.llm.sums import blocks, total
 from kestrel.llm.tables import stored
-from kestrel.llm.text import TextSlice, hash_runs, hash_spans, mix, split_words, text_slices
+from kestrel.llm.text import TextSlice, hash_runs, hash_words, mix, split_words, text_slices
 
 #: Kinds of characters: small letters (and all beyond ASCII), capitals, digits, spaces, line feeds, plain punctuation, symbols, controls.
 KINDS = 8
@@ -57,7 +57,7 @@ def measure_slice(part: TextSlice) -> np.ndarray:
 
     words = split_words(part)
     owner, number = words.owner(), np.diff(words.first)
-    named = hash_spans(part.data, words.starts, words.ends)
+    named = hash_words(part.data, words)
     echo = np.flatnonzero((named[1:] == named[:-1]) & (owner[1:] == owner[:-1]))
     start = np.flatnonzero(words.whole(3))
     runs = mix(hash_runs(named, 3)[start] + owner[start].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))

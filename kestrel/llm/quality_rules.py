@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import TextSlice, hash_runs, hash_spans, mix, split_words, text_slices
+from kestrel.llm.text import TextSlice, hash_runs, hash_words, mix, split_words, text_slices
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -51,7 +51,7 @@ def _measures(part: TextSlice) -> list[np.ndarray]:
     repeated = np.zeros(len(words.starts) + 1, np.int64)
     start = np.flatnonzero(words.whole(REPEAT_WINDOW))
     owner = words.owner()
-    runs = hash_runs(hash_spans(part.data, words.starts, words.ends), REPEAT_WINDOW)[start]
+    runs = hash_runs(hash_words(part.data, words), REPEAT_WINDOW)[start]
     _, place, number = np.unique(mix(runs + owner[start].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)),
                                  return_inverse=True, return_counts=True)
     found = start[number[place] > 1]

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.tables import stored, text_rows
-from kestrel.llm.text import hash_runs, hash_spans, mix, split_words, text_slices
+from kestrel.llm.text import hash_runs, hash_words, mix, split_words, text_slices
 
 ANCHOR_WORDS = 8
+_SECOND = 0xC2B2AE3D27D4EB4F  # any odd number
 _PLACE = 256  # a place is start * _PLACE + number of windows
 
 _ROWS = pa.schema([("anchor", pa.int64()), ("block", pa.int64()), ("doc_id", pa.int64()),
@@ -76,7 +77,7 @@ def _blocks(window: int):
                 words = split_words(part)
                 if len(words.starts) < window:
                     continue
-                hashes = hash_spans(part.data, words.starts, words.ends)
+                hashes = hash_words(part.data, words)
                 groups = hash_runs(hashes, ANCHOR_WORDS)
                 # the low bits hold the group's index, so the smallest value names the leftmost
                 bits = np.uint64(int(len(groups)).bit_length())
@@ -111,15 +112,17 @@ def _single_windows(window: int):
             places = batch.column(2)
             for part in text_slices(batch.column(1)):
                 words = split_words(part)
-                windows = hash_runs(hash_spans(part.data, words.starts, words.ends), window)
+                hashes = hash_words(part.data, words)
+                # two hashes of each window: with 128 bits, different ones do not meet by chance
+                windows, second = hash_runs(hashes, window), hash_runs(mix(hashes * np.uint64(_SECOND)), window)
                 chosen = places.slice(part.first_row, len(part))
                 flat = chosen.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
                 row = np.repeat(np.arange(len(part)), chosen.value_lengths().to_numpy(zero_copy_only=False))
                 size = flat % _PLACE
                 step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 start, row = np.repeat(flat // _PLACE, size) + step, np.repeat(row, size)
-                found = windows[words.first[row] + start].view(np.int64)
-                yield _rows(found, found, ids[part.first_row + row].astype(np.int64), start * _PLACE + 1)
+                at = words.first[row] + start
+                yield _rows(second[at].view(np.int64), windows[at].view(np.int64), ids[part.first_row + row].astype(np.int64), start * _PLACE + 1)
 
     return run
 
@@ -197,6 +200,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     identifier come back whole.  Rows that repeat an identifier count as one text
     standing at one place, so they do not remove each other.  Other columns are ignored.
     """
+    if not ANCHOR_WORDS <= window <= 250:
+        raise ValueError(f"a window has {ANCHOR_WORDS} to 250 words, not {window}")
     texts = text_rows(docs, id_column, text_column)
     known = texts.filter("doc_id is not null")
     blocks = stored(_against_first(known.mapInArrow(_blocks(window), _ROWS_DDL)), "blocks")

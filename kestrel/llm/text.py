@@ -110,6 +110,26 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(spans + (ends - starts).astype(np.uint64) * np.uint64(_INVERSE))
 
 
+#: A random number for every byte value at each of the first 64 places of a word.
+_PLACED = np.random.default_rng(20250117).integers(0, 1 << 64, 64 * 256, dtype=np.uint64)
+
+
+def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
+    """A 64-bit hash of every word: the sum of a random number for each byte at its place.
+
+    Unlike ``hash_spans``, no regular pattern cancels out, so this one may stand for the words themselves.
+    """
+    size = len(data)
+    starts = np.concatenate([[0], words.starts])
+    place = np.arange(size) - np.repeat(starts, np.diff(np.append(starts, size)))
+    value = _PLACED[(place & 63) * 256 + data]
+    far = np.flatnonzero(place > 63)
+    value[far] *= mix(mix((place[far] >> 6).astype(np.uint64) * np.uint64(_BASE))) | np.uint64(1)
+    total = np.zeros(size + 1, np.uint64)
+    np.cumsum(value, out=total[1:])
+    return mix(mix(total[words.ends] - total[words.starts] + (words.ends - words.starts).astype(np.uint64) * np.uint64(_INVERSE)))
+
+
 def hash_runs(values: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` consecutive values, at the run's start.
 
