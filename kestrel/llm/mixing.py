@@ -10,6 +10,7 @@ pass reads one row per distinct (rounded) probability vector.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -130,9 +131,10 @@ def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float], te
               least_rate: float = 0.0) -> MixPlan:
     """Fit rates whose expected tokens per domain are in proportion to ``targets``.
 
-    The total is the smallest at which no domain has to shrink, so the mix repeats texts rather than losing them.
-    Domains with a target of 0 set no such limit.  Rates are at least ``least_rate``: with 1, no text is lost even
-    if the targets are then met a little less closely.  Without tokens every rate is 1.
+    The total is such that the domain with most tokens for its target keeps its texts as they are, so the mix repeats
+    texts of the others rather than losing any.  Domains with a target of 0 set no such limit.  Rates are at least
+    ``least_rate``; with 1, no text is lost.  Without tokens every rate is 1.  Warns if the rates have not settled after
+    ``MAX_PASSES`` passes.
     """
     count = len(model.domains)
     names = [f"p{i}" for i in range(count)]
@@ -166,13 +168,15 @@ def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float], te
     if not total:
         return plan
     plan.pace = total / held.max()
-    wanted = weights * (held[weights > 0] / weights[weights > 0]).max()
-    while len(plan.steps) < MAX_PASSES:
-        distance = (held - wanted) / total
+    fullest = int(np.argmax(np.divide(held, weights, out=np.zeros(count), where=weights > 0)))
+    for _ in range(MAX_PASSES):
+        # repeated texts of other domains add some tokens to the fullest one, and the total follows it
+        distance = (held - weights * held[fullest] / weights[fullest]) / total
         if min(np.abs(distance - known).max() for known in (0, *plan.steps[-1:])) < TOLERANCE:
-            break
+            return plan
         plan.steps.append(distance)
         held = expected()
+    warnings.warn(f"rates still move after {MAX_PASSES} passes; domains lie up to {np.abs(distance).max():.2%} of all tokens off", stacklevel=2)
     return plan
 
 

@@ -1,8 +1,8 @@
 """Order-preserving packing of token streams into fixed windows by dynamic programming.
 
 Texts follow one another as they are stored, each closed by an end token, and the stream is
-cut into windows of at most ``window`` tokens.  Cuts may fall at the end of a text, at the end of a
-sentence, or, in stretches without either, every ``FORCED_STEP`` tokens.  The cuts chosen have the least sum
+cut into windows of at most ``window`` tokens.  Cuts fall at the end of a text or of a
+sentence; where these lie far apart, every ``FORCED_STEP`` tokens as well, at a high price.  The cuts chosen have the least sum
 of padding and penalties for splitting a text.  The best predecessor of a cut is the smallest
 value among those one window back, which a monotone queue yields in constant time.
 
@@ -31,8 +31,10 @@ from kestrel.llm.token_counts import byte_symbols
 
 END_ID = 0
 BLOCK_TOKENS = 1 << 18
+#: What a cut inside a text costs, in tokens of padding.  One in mid-sentence is only made where it saves much, or
+#: where a sentence exceeds the window.
 SENTENCE_PENALTY = 2
-FORCED_PENALTY = 6
+FORCED_PENALTY = 160
 FORCED_STEP = 16
 
 #: How the byte-level vocabulary splits text before merging.
