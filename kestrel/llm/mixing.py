@@ -30,6 +30,8 @@ ROUNDING = 0.02
 TOLERANCE = 1e-4
 MAX_PASSES = 60
 MOMENTUM = 0.4
+#: How far the fullest domain may grow by texts of others before the total stops following it, as where no domain can be told apart.
+MOST_GROWTH = 1.25
 
 
 @dataclass
@@ -169,9 +171,10 @@ def fit_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float], te
         return plan
     plan.pace = total / held.max()
     fullest = int(np.argmax(np.divide(held, weights, out=np.zeros(count), where=weights > 0)))
+    limit = MOST_GROWTH * held[fullest]
     for _ in range(MAX_PASSES):
         # repeated texts of other domains add some tokens to the fullest one, and the total follows it
-        distance = (held - weights * held[fullest] / weights[fullest]) / total
+        distance = (held - weights * min(held[fullest], limit) / weights[fullest]) / total
         if min(np.abs(distance - known).max() for known in (0, *plan.steps[-1:])) < TOLERANCE:
             return plan
         plan.steps.append(distance)

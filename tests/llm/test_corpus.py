@@ -78,3 +78,21 @@ def test_dedup_stages_tell_rows_apart_without_identifiers(documents, spark):
         (None, "clean text"), (None, "other text"), (3, "same"), (7, "loaded twice"), (8, long), (8, long + " end"), (None, None)]))
     near = corpus_pipeline.drop_near_copies(spark, documents(rows[:2] + rows[7:9]), "").collect()
     assert sorted(str(r.doc_id) for r in near) == ["8", "None", "None"]
+
+
+def test_stages_keep_other_columns_and_odd_rows(documents, spark, sf001):
+    """Columns named like the operators' own come back unchanged, from tables with nulls, repeated rows and long texts, and from empty ones."""
+    rows = [(None, None), (1, ""), (2, " \n"), (3, "ein kurzer Text"), (3, "ein kurzer Text"), (4, "word " * 200_000), (None, "no name here")]
+    names = ["score", "row_key", "rate", "copies", "n_tokens", "copy", "keep_id", "component", "group", "Label"]
+    docs = documents(rows).selectExpr("*", "cast(null as string) as lang", *[f"concat('{name}', length(text)) as {name}" for name in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf001)
+        assert kept.columns == docs.columns
+        before = {tuple(row) for row in docs.collect()}
+        after = [tuple(row) for row in kept.collect()]
+        assert set(after) <= before, name
+        assert len(set(after)) == {"exact dedup": 5}.get(name, 6), name
+        assert stage(spark, docs.limit(0), sf001).count() == 0
+    packed = corpus_pipeline.pack(spark, docs, sf001)
+    assert packed.filter("start = 0").count() == len(rows)
+    assert corpus_pipeline.pack(spark, docs.limit(0), sf001).count() == 0
