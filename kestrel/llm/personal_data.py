@@ -3,23 +3,26 @@
 The patterns find e-mail addresses, IP addresses, card numbers and international phone numbers.  The
 field labels tokens by their shapes and their neighbours' shapes, so it also finds such data in forms that
 the patterns miss.  It is trained on a small labelled table by gradient ascent on the likelihood and
-decoded by Viterbi over numpy batches of chains.  Every kind needs a digit or an ``@``, so
+decoded by Viterbi over numpy batches of chains.  Every kind needs a digit, an ``@`` or an ``at`` in brackets, so
 tokens out of reach of one are outside by definition and separate the chains.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.contact_examples import contact_examples
 from kestrel.llm.tables import bounded_sample, text_rows
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,8 +33,8 @@ FEATURE_BITS = 13
 REACH = 16
 BATCH_CHAINS = 512
 BATCH_TOKENS = 1 << 16
-#: Parts between white space that one number can have, at most.
-ITEM_PARTS = 24
+#: Tokens that a chain has in training; longer ones are cut there.
+TRAINING_CHAIN = 64
 
 _EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _EMAIL_HERE = re.compile(_EMAIL)
@@ -39,7 +42,9 @@ _EMAIL_NEXT = re.compile(r"(?<![A-Za-z0-9._%+-])" + _EMAIL)
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MARK = re.compile(r"[0-9@]+")
+_SPELLED = r"(?:\(at\)|\[at\])"
+_MARK = re.compile(r"[0-9@]+|" + _SPELLED)
+_ADDRESS = re.compile(rf"[^\s@]+(?:@|\s?{_SPELLED}\s?)[^\s@]+\.[^\s@.]+")
 _SPACE = re.compile(r"\s")
 _PART = re.compile(r"\S+")
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\S")
@@ -56,7 +61,7 @@ def valid(kind: str, text: str) -> bool:
     """Whether a found text can be of its kind at all."""
     digits = re.sub(r"[^0-9]", "", text)
     if kind == "email":
-        return "@" in text and "." in text.partition("@")[2]
+        return _ADDRESS.fullmatch(text) is not None
     if kind == "ip":
         parts = re.findall(r"[0-9]+", text)
         return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
@@ -215,14 +220,18 @@ def decode(field: TokenField, features: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def _labels(tokens: list[re.Match], spans: list[Span]) -> np.ndarray:
-    labels = np.zeros(len(tokens), np.int64)
+    labels, starts = np.zeros(len(tokens), np.int64), np.array([token.start() for token in tokens], np.int64)
     for kind, start, end in spans:
-        for i, token in enumerate(tokens):
-            if start <= token.start() < end:
-                labels[i] = 1 + KINDS.index(kind)
+        low, high = np.searchsorted(starts, [start, end])
+        labels[low:high] = 1 + KINDS.index(kind)
     return labels
 
 
+#: The most digits of an item with white space inside, and the most parts between white space, by kind; others are one part.
+_MOST_DIGITS = {"card": 19, "phone": 15}
+_MOST_PARTS = {"email": 3, "ip": 1}
+
+
 def _items(kind: str, text: str, start: int, end: int) -> list[Span]:
     """The items of one kind in a run: the run itself, or the parts between its gaps that cover most of it.
 
@@ -231,8 +240,7 @@ def _items(kind: str, text: str, start: int, end: int) -> list[Span]:
     one part of the run over at most.
     """
     def whole(low: int, high: int) -> bool:
-        return (text.count("@", low, high) < 2 and text.find("+", low + 1, high) < 0 or kind not in ("email", "phone")) \
-            and valid(kind, text[low:high])
+        return (kind != "phone" or text.find("+", low + 1, high) < 0) and valid(kind, text[low:high])
 
     if whole(start, end):
         return [(kind, start, end)]
@@ -241,9 +249,9 @@ def _items(kind: str, text: str, start: int, end: int) -> list[Span]:
     digits = [sum(map(str.isdecimal, text[low:high])) for low, high in parts]
     for i in range(len(parts) - 1, -1, -1):
         best[i], length = (best[i + 1][0], 0), 0
-        for j in range(i, min(len(parts), i + ITEM_PARTS)):
+        for j in range(i, min(len(parts), i + _MOST_PARTS.get(kind, len(parts)))):
             length += digits[j]
-            if length > 19 and kind in ("card", "phone"):
+            if length > _MOST_DIGITS.get(kind, length) or not digits[j] and kind in _MOST_DIGITS:
                 break
             covered = parts[j][1] - parts[i][0] + best[j + 1][0]
             if covered > best[i][0] and whole(parts[i][0], parts[j][1]):
@@ -257,19 +265,28 @@ def _items(kind: str, text: str, start: int, end: int) -> list[Span]:
     return [(kind, parts[a][0], parts[b - 1][1]) for a, b in found if kind != "card" or covered or b - a == 1]
 
 
-def _apart(span: Span, known: list[Span]) -> bool:
-    return all(span[2] <= start or span[1] >= end for _, start, end in known)
+class _Taken:
+    """Places that are known already."""
+
+    def __init__(self, spans: list[Span]):
+        ordered = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in ordered]
+        self.reach = list(accumulate((end for _, end in ordered), max))
+
+    def free(self, span: Span) -> bool:
+        before = bisect_left(self.starts, span[2])
+        return not before or self.reach[before - 1] <= span[1]
 
 
 def _added(text: str, chains: list[list[re.Match]], labels: list[np.ndarray], known: list[Span]) -> list[Span]:
     """Items in runs of one label, if they touch no known span."""
-    added = []
+    added, taken = [], _Taken(known)
     for tokens, found in zip(chains, labels):
         edges = np.flatnonzero(np.diff(found, prepend=0, append=0))
         for a, b in zip(edges, edges[1:]):
             if found[a]:
                 items = _items(KINDS[found[a] - 1], text, tokens[a].start(), tokens[b - 1].end())
-                added += [item for item in items if _apart(item, known)]
+                added += [item for item in items if taken.free(item)]
     return added
 
 
@@ -277,10 +294,11 @@ def neighbour_spans(text: str, known: list[Span]) -> list[Span]:
     """Card and phone numbers that the patterns join with a neighbour and so drop; ``known`` are the pattern spans."""
     found: list[Span] = []
     for kind, pattern in (("phone", _PHONE), ("card", _CARD)):
+        taken = _Taken(known + found)
         for match in pattern.finditer(text):
             if not valid(kind, match.group()):
                 found += [item for item in _items(kind, text, *match.span())
-                          if _apart(item, known + found) and (kind == "card" or text[item[1]] == "+")]
+                          if taken.free(item) and (kind == "card" or text[item[1]] == "+")]
     return found
 
 
@@ -302,31 +320,40 @@ def pattern_labels(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 spans.append(found)
                 phones = [start for kind, start, _ in found if kind == "phone"]
                 if phones:
-                    before = lambda at: sum(p < at for p in phones)
-                    texts.append("".join(c for i, c in enumerate(text) if i not in set(phones)))
+                    phones.sort()
+                    before = lambda at: bisect_left(phones, at)
+                    texts.append("".join(text[low:high] for low, high in zip([0, *[p + 1 for p in phones]], [*phones, len(text)])))
                     spans.append([(kind, start - before(start), end - before(end)) for kind, start, end in found])
             yield pa.record_batch([pa.array(texts, pa.string()), pa.array(
                 [[dict(zip(("kind", "start", "end"), s)) for s in found] for found in spans], _SPANS)], names=["text", "spans"])
 
-    marked = docs.select(F.lit(0).alias("all"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")) \
-        .filter(F.col("text").rlike("[0-9@][^\n]{6}"))
-    return bounded_sample(marked, "all", "doc_id", rows).select("text").mapInArrow(run, f"text string, spans {_SPANS_DDL}")
+    marked = text_rows(docs, id_column, text_column).filter(F.col("text").rlike("[0-9@][^\n]{6}"))
+    # identifiers are ranked without their texts, which may be long
+    chosen = bounded_sample(marked.select(F.lit(0).alias("all"), "doc_id").filter("doc_id is not null").distinct(), "all", "doc_id", rows)
+    return marked.join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(run, f"text string, spans {_SPANS_DDL}")
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _SPANS_DDL = "array<struct<kind:string,start:long,end:long>>"
 
 
+def example_labels(spark: SparkSession, count: int = 1500, seed: int = 1) -> DataFrame:
+    """A small labelled table (text, spans) of invented contacts in forms that the patterns miss."""
+    return spark.createDataFrame(list(contact_examples(count, seed)), f"text string, spans {_SPANS_DDL}")
+
+
 def fit_field(labelled: DataFrame) -> TokenField:
     """Train on a small table of ``text`` and ``spans`` (kind, start, end); null texts and spans teach nothing."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, labels = [], []
         for batch in batches:
             for text, spans in zip(*(column.to_pylist() for column in batch.columns)):
+                marks = [(s["kind"], s["start"], s["end"]) for s in spans or []]
                 for tokens in _chains(text or ""):
-                    if len(tokens) <= 64:
-                        features.append(_token_features(tokens))
-                        labels.append(_labels(tokens, [(s["kind"], s["start"], s["end"]) for s in spans or []]))
+                    shapes, known = _token_features(tokens), _labels(tokens, marks)
+                    for low in range(0, len(tokens), TRAINING_CHAIN):
+                        features.append(shapes[low:low + TRAINING_CHAIN])
+                        labels.append(known[low:low + TRAINING_CHAIN])
         field = train_field(features, labels)
         yield pa.record_batch([pa.array([field.emission.tobytes()]), pa.array([field.transition.tobytes()])],
                               names=["emission", "transition"])

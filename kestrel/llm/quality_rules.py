@@ -122,10 +122,10 @@ def choose_cutoffs(labelled: DataFrame, stratum_column: str, label_column: str =
                    error: float = 0.05, id_column: str = "doc_id") -> dict[str | None, dict[str, float]]:
     """Cutoffs per stratum and rule that together reject at most ``limit`` of good texts, besides those the base rules reject.
 
-    ``labelled`` holds identifiers, measures, a stratum and a label (1: good).  The statement holds for all strata at once with
-    probability 1 - ``error``.  A null stratum has the name "".  The cutoffs under None are proven for all
-    strata together and serve those without labels.  Strata with too few labels for a proof get them too, loosened
-    until they reject at most ``limit`` of the stratum's own good labels.
+    ``labelled`` holds identifiers, measures, a stratum and a label (1: good).  The statement holds for all strata with enough labels
+    at once, with probability 1 - ``error``.  A null stratum has the name "".  The cutoffs under None are proven for the good texts of all
+    strata together and serve those without labels.  Strata with too few labels for a proof of their own get them too, loosened
+    until they reject at most ``limit`` of the stratum's own good labels; for these strata the limit is observed, not proven.
     """
     known = labelled.filter(F.col(label_column).isNotNull()).select(
         F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum"), (F.col(label_column) == 1).alias("good"),

@@ -10,7 +10,7 @@ from kestrel.llm.fill_in_middle import fill_in_middle, restored_text
 from kestrel.llm.line_dedup import remove_repeated_lines
 from kestrel.llm.mixing import MixPlan, fit_domains, fit_rates, with_rates
 from kestrel.llm.packing import pack_texts
-from kestrel.llm.personal_data import KINDS, find_personal_data, fit_field, pattern_labels
+from kestrel.llm.personal_data import KINDS, example_labels, find_personal_data, fit_field, pattern_labels
 from kestrel.llm.quality_ranking import fit_quality, measure_quality, score_quality
 from kestrel.llm.quality_rules import MEASURES, choose_cutoffs, judge, measure_texts
 from kestrel.llm.similarity_join import join_similar_texts
@@ -46,7 +46,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     Cutoffs are chosen per language on the labelled documents, so that good ones are rarely rejected.
     """
     measured = stored(measure_texts(_table(spark, folder, "documents").select("doc_id", "lang", "text")), "measures")
-    labelled = measured.join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labelled = measured.join(labels, "doc_id")
     judged = judge(measured, choose_cutoffs(labelled, "lang"), "lang")
     return judged.select("doc_id", *MEASURES, "base_failed", "kept")
 
@@ -78,7 +79,7 @@ def _number_of(kind: str) -> Column:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Places of e-mail addresses, IP addresses, card and phone numbers in each document."""
     documents = _table(spark, folder, "documents")
-    found = find_personal_data(documents, fit_field(pattern_labels(documents)))
+    found = find_personal_data(documents, fit_field(pattern_labels(documents).unionAll(example_labels(spark))))
     kinds = F.array(*map(F.lit, KINDS))
     ordered = F.array_sort(F.transform(F.concat("found", "split", "added"), lambda s: F.struct(
         s["start"], F.array_position(kinds, s["kind"]).alias("order"), s["end"].alias("end"), s["kind"].alias("kind"))))

@@ -1,11 +1,13 @@
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 
-from kestrel.llm.personal_data import (KINDS, TokenField, _chains, decode, find_personal_data, fit_field, pattern_labels,
-                                       pattern_spans, train_field, valid)
+from kestrel.llm.contact_examples import contact_examples
+from kestrel.llm.personal_data import (KINDS, TokenField, _chains, decode, example_labels, find_personal_data, fit_field,
+                                       neighbour_spans, pattern_labels, pattern_spans, train_field, valid)
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
@@ -91,3 +93,24 @@ def test_chains_hold_whole_words():
         assert all((a == 0 or text[a - 1].isspace()) and (b == len(text) or text[b].isspace()) for a, b in edges)
         assert all(b < c for (_, b), (c, _) in zip(edges, edges[1:]))
         assert all(any(a <= m.start() and m.end() <= b for a, b in edges) for m in re.finditer("[0-9@]+", text))
+
+
+def test_the_field_finds_forms_that_the_patterns_miss(documents, spark):
+    field = fit_field(pattern_labels(documents(list(enumerate(texts(400, 5))))).unionAll(example_labels(spark)))
+    held_out = list(contact_examples(600, seed=99))
+    marked = {(i, *mark) for i, (_, marks) in enumerate(held_out) for mark in marks}
+    rows = find_personal_data(documents([(i, text) for i, (text, _) in enumerate(held_out)]), field).collect()
+    spans = lambda *columns: {(r.doc_id, s.kind, s.start, s.end) for r in rows for c in columns for s in r[c]}
+    patterns, added = spans("found", "split"), spans("added")
+    recall = lambda found: len(found & marked) / len(marked)
+    assert recall(patterns) < 0.05 and recall(patterns | added) > 0.9 and len(added & marked) > 0.95 * len(added)
+
+
+def test_time_follows_the_number_of_findings():
+    def seconds(count):
+        text = "4111111111111111 5500000000000004 " * count
+        began = time.process_time()
+        assert len(neighbour_spans(text, pattern_spans(text))) == 2 * count
+        return time.process_time() - began
+    seconds(100)
+    assert seconds(8000) < 10 * max(seconds(2000), 0.01)
