@@ -74,3 +74,31 @@ def fit_scaler(df: DataFrame, features: list[str], center: bool = True) -> Scale
                        means=[row[f"{f}__mean"] for f in features],
                        sds=[row[f"{f}__sd"] for f in features],
                        center=center, rows=row["_rows"])
+
+
+def part_statistics(df: DataFrame, parts: list[str], features: list[str]) -> DataFrame:
+    """Count, mean and sum of squared deviations of every feature in each part, for example each day.
+
+    One row per part and feature, with the feature's ``position``.  Stored ones answer for their rows in ``merged_scaler``, so
+    a new day needs only its own rows and a corrected day replaces its own statistics.
+    """
+    x = {f: F.col(f).cast("double") for f in features}
+    found = df.groupBy(*parts).agg(*[F.struct(
+        F.lit(i).alias("position"), F.lit(f).alias("feature"), F.count(x[f]).alias("rows"), F.avg(x[f]).alias("mean"),
+        (F.var_pop(x[f]) * F.count(x[f])).alias("squares")).alias(f"_{i}") for i, f in enumerate(features)])
+    return found.select(*parts, F.inline(F.array(*[f"_{i}" for i in range(len(features))])))
+
+
+def merged_scaler(statistics: DataFrame, center: bool = True) -> ScalerModel:
+    """The scaler of all rows behind ``part_statistics``, as ``fit_scaler`` over them would give.
+
+    Deviations within the parts add up, and so do those of the parts' means from the common mean; nothing cancels out.
+    """
+    means = statistics.groupBy("position", "feature").agg(
+        F.sum("rows").alias("n"), (F.sum(F.col("rows") * F.col("mean")) / F.nullif(F.sum("rows"), F.lit(0))).alias("common"))
+    away = F.col("mean") - F.col("common")
+    rows = statistics.join(means, ["position", "feature"]).groupBy("position", "feature", "n", "common").agg(
+        F.sum(F.col("squares") + F.col("rows") * away * away).alias("squares")).orderBy("position").collect()
+    sds = [(r.squares / (r.n - 1)) ** 0.5 if r.n > 1 else None for r in rows]
+    return ScalerModel(features=[r.feature for r in rows], means=[r.common for r in rows], sds=sds, center=center,
+                       rows=max((r.n for r in rows), default=0))
