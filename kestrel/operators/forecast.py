@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.calendar import seconds_between, sunday_weekday
+from kestrel.functions.calendar import day_start, seconds_between, sunday_weekday
 from kestrel.functions.forest import FlatForest, Forest
 from kestrel.operators.demand import SERIES_KEY, with_series_position
 from kestrel.operators.features import CALENDAR_FEATURES, lag_names
@@ -43,6 +43,42 @@ def series_ends(reports: DataFrame, length: int) -> DataFrame:
             .select("zone_id", "last", "interval", F.col("recent.orders").alias("history")))
 
 
+def _running_medians(table: pa.Table) -> pa.Table:
+    """One zone's usual interval before each day, from its counts of gaps per day."""
+    order = np.argsort(table["day"].to_numpy(), kind="stable")
+    table = table.take(pa.array(order))
+    gaps, place = np.unique(table["gap"].to_numpy(), return_inverse=True)
+    days, starts = np.unique(table["day"].to_numpy(), return_index=True)
+    numbers, counts, found = table["n"].to_numpy(), np.zeros(len(gaps), np.int64), []
+    for low, high in zip(starts, [*starts[1:], len(order)]):
+        upto = np.cumsum(counts)
+        found.append(int(gaps[np.searchsorted(2 * upto, upto[-1])]) if upto[-1] else None)
+        np.add.at(counts, place[low:high], numbers[low:high])
+    return pa.table({"zone_id": table["zone_id"].take(pa.array(starts)), "day": pa.array(days, pa.timestamp("us")),
+                     "interval": pa.array(found, pa.int64())})
+
+
+def series_before_days(reports: DataFrame, length: int) -> DataFrame:
+    """How each zone's series ended before each of its days, as :func:`series_ends` would see it then.
+
+    One row per zone and ``day`` with a report and at least two reports before it.  Counts of each gap per day
+    give the intervals: one task takes those of a zone, which the time span bounds.
+    """
+    def earlier(frame: DataFrame, w) -> DataFrame:
+        orders = F.coalesce("num_orders", F.lit(0)).cast("double")
+        return frame.withColumns({"last": F.lag("datetime").over(w),
+                                  "history": F.collect_list(orders).over(w.rowsBetween(-length, -1))})
+
+    rows = (lookback_window(with_series_position(reports), SERIES_KEY, length, earlier)
+            .select("zone_id", day_start("datetime").alias("day"), "last", "history",
+                    F.coalesce(seconds_between("last", "datetime"), F.lit(0)).alias("gap")))
+    # a series' first row has no gap but needs its day
+    gaps = rows.groupBy("zone_id", "day", "gap").agg(F.count("last").alias("n"))
+    intervals = gaps.groupBy("zone_id").applyInArrow(_running_medians, "zone_id long, day timestamp_ntz, interval long")
+    return (rows.where((F.size("history") >= 2) & (F.col("last") < F.col("day")))
+            .join(intervals, ["zone_id", "day"]).select("zone_id", "day", "last", "interval", "history"))
+
+
 def _step_predictions(forest: Forest, lags: int, window: int, history: Column, calendar: list[Column]) -> Column:
     flat = FlatForest(forest, forest.features)
 
@@ -68,15 +104,35 @@ def _step_predictions(forest: Forest, lags: int, window: int, history: Column, c
     return F.arrow_udf(predict, "array<double>")(history, *calendar)
 
 
+def _forecast(ends: DataFrame, keys: list[str], forest: Forest, steps: int, lags: int, window: int) -> DataFrame:
+    ends = ends.withColumn("at", F.transform(
+        F.sequence(F.lit(1), F.lit(steps)), lambda i: F.col("last") + F.make_dt_interval(secs=F.col("interval") * i)))
+    calendar = [F.transform("at", part) for part in (F.month, F.dayofmonth, sunday_weekday)]
+    predicted = ends.withColumn("prediction", _step_predictions(forest, lags, window, F.col("history"), calendar))
+    return (predicted.select(*keys, F.posexplode(F.arrays_zip("at", "prediction")).alias("place", "found"))
+            .select(*keys, (F.col("place") + 1).alias("step"), F.col("found.at").alias("datetime"), "found.prediction"))
+
+
 def forecast_ahead(reports: DataFrame, forest: Forest, steps: int = 24, lags: int = 5, window: int = 3) -> DataFrame:
     """Forecast the next ``steps`` reports of every zone: ``zone_id``, ``step``, ``datetime``, ``prediction``.
 
     Earlier forecasts are the latest counts of later steps.  Once the forest has no answer, the zone's
     predictions are null from there on.
     """
-    ends = series_ends(reports, lags).withColumn("at", F.transform(
-        F.sequence(F.lit(1), F.lit(steps)), lambda i: F.col("last") + F.make_dt_interval(secs=F.col("interval") * i)))
-    calendar = [F.transform("at", part) for part in (F.month, F.dayofmonth, sunday_weekday)]
-    predicted = ends.withColumn("prediction", _step_predictions(forest, lags, window, F.col("history"), calendar))
-    return (predicted.select("zone_id", F.posexplode(F.arrays_zip("at", "prediction")).alias("place", "found"))
-            .select("zone_id", (F.col("place") + 1).alias("step"), F.col("found.at").alias("datetime"), "found.prediction"))
+    return _forecast(series_ends(reports, lags), ["zone_id"], forest, steps, lags, window)
+
+
+def horizon_errors(reports: DataFrame, forest: Forest, steps: int = 24, lags: int = 5, window: int = 3) -> DataFrame:
+    """Errors of :func:`forecast_ahead` per step, replayed from the start of every past day of every zone.
+
+    A forecast counts where a report of exactly its time tells the actual number.  ``naive_mae`` is the error of
+    repeating the last number known when the day began.
+    """
+    ends = series_before_days(reports, lags).withColumn("naive", F.element_at("history", -1))
+    actual = reports.select("zone_id", "datetime", F.coalesce("num_orders", F.lit(0)).alias("orders"))
+    found = (_forecast(ends, ["zone_id", "naive"], forest, steps, lags, window).where("prediction is not null")
+             .join(actual, ["zone_id", "datetime"]))
+    error = F.col("prediction") - F.col("orders")
+    return found.groupBy("step").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(F.col("naive") - F.col("orders"))).alias("naive_mae"))

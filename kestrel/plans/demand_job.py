@@ -20,7 +20,8 @@ from kestrel.functions.forest import Forest, forest_prediction, load_forest
 from kestrel.operators import features as FT
 from kestrel.functions.calendar import hour_start
 from kestrel.operators.demand import SERIES_KEY, latest_reports, series_order, typed_reports, with_series_position
-from kestrel.operators.forecast import forecast_ahead
+from kestrel.operators.forecast import forecast_ahead, horizon_errors
+from kestrel.operators.known_features import features_as_known
 from kestrel.operators.series import POSITION, SERIES_SIZE
 from kestrel.operators.scaling import ScalerModel, fit_scaler
 from kestrel.operators.split import label_split, remainder_distinct, split_series
@@ -218,6 +219,16 @@ def demand_forecast_ahead(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_ahead(latest_reports(typed_demand(spark, folder)), _forest(spark, folder), steps=24)
 
 
+def demand_horizon_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How the stored forest's 24-step forecasts lose accuracy with distance, replayed from every past day."""
+    return horizon_errors(latest_reports(typed_demand(spark, folder)), _forest(spark, folder), steps=24)
+
+
+def demand_features_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Training features made of only those reports that had arrived when each interval began."""
+    return features_as_known(typed_demand(spark, folder))
+
+
 def forecast_error_eval(spark: SparkSession, folder: str) -> DataFrame:
     """One-step error of the stored forest on held-out rows, per zone and overall.
 
