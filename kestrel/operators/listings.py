@@ -9,6 +9,9 @@ exactly the input rows.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +79,23 @@ def passes_all(checks: list[tuple[str, Column]]) -> Column:
     return cond
 
 
+def _merged_spelling(text: str) -> str:
+    return unicodedata.normalize("NFC", text.lower()).strip() or UNKNOWN
+
+
+def harmonise_categories(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Put category texts into lower case and composed Unicode form, without white space at the ends; empty ones are 'unknown'.
+
+    Spark has no function for the composed form, so each distinct text of an Arrow batch is converted once in Python.
+    """
+    def merge(texts: pa.Array) -> pa.Array:
+        coded = texts.fill_null("").dictionary_encode()
+        return pa.array([_merged_spelling(t) for t in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
+
+    convert = F.arrow_udf(merge, "string")
+    return df.withColumns({c: convert(c) for c in columns})
+
+
 def fill_categories(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Null becomes 'unknown'; any other text, the empty string included, is kept as is."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in columns})

@@ -20,6 +20,7 @@ from kestrel.functions.forest import Forest, forest_prediction, load_forest
 from kestrel.operators import features as FT
 from kestrel.functions.calendar import hour_start
 from kestrel.operators.demand import SERIES_KEY, latest_reports, series_order, typed_reports, with_series_position
+from kestrel.operators.effects import feature_effects
 from kestrel.operators.forecast import forecast_ahead, horizon_errors
 from kestrel.operators.known_features import features_as_known
 from kestrel.operators.series import POSITION, SERIES_SIZE
@@ -224,6 +225,11 @@ def demand_horizon_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return horizon_errors(latest_reports(typed_demand(spark, folder)), _forest(spark, folder), steps=24)
 
 
+def forecast_feature_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean forecast over all demand rows when one feature is set to each value at which the stored forest splits."""
+    return feature_effects(demand_features(spark, folder), _forest(spark, folder))
+
+
 def demand_features_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """Training features made of only those reports that had arrived when each interval began."""
     return features_as_known(typed_demand(spark, folder))

@@ -300,17 +300,26 @@ FROM checked WHERE reason IS NULL GROUP BY 1, 2, 3
 """
 
 
+def _current_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest crawl of every advert, typed, where it passes cleaning; remaining ties go to the greatest texts."""
+    latest = _raw(spark, folder).groupBy("listing_id").agg(F.max(F.struct(
+        "DateCrawled", "Price", "LastSeen", "Model", "Brand", "RegistrationYear", "Power", "Mileage",
+        "RegistrationMonth", "VehicleType", "Gearbox", "FuelType", "NotRepaired")).alias("row")).select("listing_id", "row.*")
+    return L.cast_listings(latest).where(L.passes_all(L.typed_rule_checks()))
+
+
+def listings_harmonised(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean row per current advert, with spellings of a category that differ in case, white space or composition merged."""
+    return L.harmonise_categories(_current_valid(spark, folder)).select("listing_id", *L.CATEGORY_COLUMNS, *L.NUMERIC_COLUMNS)
+
+
 def listings_price_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each current advert's price against the median of adverts of its brand, model and year.
 
     An advert counts by its latest crawl alone, and only if that crawl passes cleaning.
     """
     keys = ["Brand", "Model", "RegistrationYear"]
-    latest = _raw(spark, folder).groupBy("listing_id").agg(F.max(F.struct(
-        "DateCrawled", "Price", "LastSeen", "Model", "Brand", "RegistrationYear", "Power",
-        "Mileage", "RegistrationMonth")).alias("row")).select("listing_id", "row.*")
-    kept = L.fill_categories(L.cast_listings(latest).where(L.passes_all(L.typed_rule_checks())),
-                             ["Brand", "Model"]).select("listing_id", *keys, "Price")
+    kept = L.fill_categories(_current_valid(spark, folder), ["Brand", "Model"]).select("listing_id", *keys, "Price")
     groups = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("comparables"))
     return (kept.join(groups, keys).join(P.lower_median(kept, keys, "Price"), keys)
             .select("listing_id", *keys, "Price", "comparables", "median_price",

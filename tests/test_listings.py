@@ -1,5 +1,6 @@
 import math
 import os
+import unicodedata
 
 import numpy as np
 import pytest
@@ -170,3 +171,22 @@ def test_columns_are_found_by_name(spark, tmp_folder):
         f.write("num_orders,datetime\n5,2023-03-01 09:00:00\n")
     with pytest.raises(ValueError, match="zone_id, received_at"):
         read_demand_csv(spark, path)
+
+
+def test_spellings_of_a_category_are_merged(spark):
+    texts = [" BMW\t", "bmw", "\u00a0Bmw ", "CITROE\u0308N", "citro\u00ebn", "citroen", "a  b", "", " \u2003", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, Brand string")
+    once = L.harmonise_categories(df, ["Brand"])
+    assert [r.Brand for r in once.orderBy("i").collect()] == [
+        "bmw", "bmw", "bmw", "citro\u00ebn", "citro\u00ebn", "citroen", "a  b", "unknown", "unknown", "unknown"]
+    assert sorted(L.harmonise_categories(once, ["Brand"]).collect()) == sorted(once.collect())
+
+
+def test_harmonised_adverts(spark, odd):
+    rows = {r.listing_id: r for r in J.listings_harmonised(spark, odd).collect()}
+    checked = J.listings_price_check(spark, odd).collect()
+    assert len(rows) == len(checked) > 0
+    for r in checked:
+        found = rows[r.listing_id]
+        assert (found.Price, found.RegistrationYear) == (r.Price, r.RegistrationYear)
+        assert found.Brand == unicodedata.normalize("NFC", r.Brand.lower()).strip() or found.Brand == "unknown"
