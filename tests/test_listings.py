@@ -140,6 +140,21 @@ def test_empty_table_publishes_header_only(spark, tmp_folder):
         assert f.read().strip() == ",".join(L.OUTPUT_COLUMNS)
 
 
+def test_published_text_is_written_from_a_stored_table_without_a_shuffle(spark, tmp_folder):
+    from kestrel.sources.csv import publish_single_csv
+    target = os.path.join(tmp_folder, "rows.csv")
+    spark.sparkContext.setJobGroup("publish", "publish")
+    try:
+        publish_single_csv(spark.range(0, 1000, 1, 4), target, order=["id"])
+        tracker = spark.sparkContext.statusTracker()
+        assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("publish")} == {1}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    with open(target) as f:
+        assert f.read().split() == ["id", *map(str, range(1000))]
+    assert os.listdir(tmp_folder) == ["rows.csv"]
+
+
 def test_saved_codes_encode_later_listings(spark, sf001, tmp_folder):
     src, out = os.path.join(tmp_folder, "raw"), os.path.join(tmp_folder, "out")
     _write_listings_csv(spark, sf001, src)
