@@ -10,7 +10,7 @@ Halves with few shingles say little.  If a set has more halves of at least t shi
 differences, one of those must match, so it signs only these, for the largest such t.
 
 Shingles of widespread passages would tie unrelated texts together.  Leaving a fixed part of the domain
-out never adds differences, so sets sign without the shingles that are frequent in a sample;
+out never adds differences, so sets sign without the shingles that very many texts have;
 only sets that have too little left sign in full as well.
 
 Sets that share signatures form candidate families.  The sets of a family are compared exactly,
@@ -34,10 +34,12 @@ from kestrel.llm.text import (LOWER_ASCII, TextSlice, hash_runs, hash_words, mix
 
 STRONG = 2
 BAND_RATIO = 2.0
-#: One text in so many is searched for frequent shingles; those in FREQUENT sampled texts count, the first MOST_FREQUENT of them.
-SAMPLE = 32
-FREQUENT = 4
+#: Shingles of at least FREQUENT texts are frequent, the first MOST_FREQUENT of them.
+FREQUENT = 128
 MOST_FREQUENT = 200_000
+#: They are counted by their upper 32 bits, in groups of equal upper COUNT_GROUP_BITS.
+COUNT_GROUP_BITS = 10
+FLUSH_SHINGLES = 1 << 22
 FREQUENT_BITS = 22
 FLUSH_SIGNATURES = 1 << 20
 #: A block of sets to compare holds about so many shingles and sets at most; two blocks meet in a task.
@@ -153,21 +155,53 @@ def _batch_rows(keys: list[np.ndarray], signed: list[np.ndarray]) -> pa.RecordBa
         pa.nulls(int(new.sum()) + met.shape[1], pa.int64())], schema=_ROWS)
 
 
-def _frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
-    """Which upper bits belong to shingles frequent in a sample.  Any choice gives right results; this one saves work."""
+def _count_rows(waiting: list[np.ndarray]) -> pa.RecordBatch:
+    """Distinct values and the number of texts with each, one row for each group of values."""
+    values, number = np.unique(np.concatenate(waiting), return_counts=True)
+    groups, first = np.unique(values >> np.uint32(32 - COUNT_GROUP_BITS), return_index=True)
+    ends = pa.array(np.append(first, len(values)).astype(np.int32))
+    return pa.record_batch([pa.array(groups.astype(np.int32)), pa.ListArray.from_arrays(ends, pa.array(values.view(np.int32))),
+                            pa.ListArray.from_arrays(ends, pa.array(number.astype(np.int32)))], names=["part", "shingles", "texts"])
+
+
+def _shingle_counts(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
         for batch in batches:
             for part in text_slices(batch.column(0)):
                 _, shingles = shingle_sets(part, size)
-                values, number = np.unique(shingles, return_counts=True)
-                yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(number)], names=["shingle", "texts"])
+                waiting.append((shingles >> np.uint64(32)).astype(np.uint32))
+                held += len(shingles)
+                if held >= FLUSH_SHINGLES:
+                    yield _count_rows(waiting)
+                    waiting, held = [], 0
+        if held:
+            yield _count_rows(waiting)
+
+    return run
+
 
-    sample = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
-    found = (sample.mapInArrow(run, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
-             .filter(F.col("texts") >= FREQUENT).orderBy(F.desc("texts"), "shingle").limit(MOST_FREQUENT).select("shingle"))
+def _frequent_of_group(table: pa.Table) -> pa.Table:
+    values = table["shingles"].combine_chunks().flatten().to_numpy().view(np.uint32)
+    number = table["texts"].combine_chunks().flatten().to_numpy()
+    order = np.argsort(values)
+    values, number = values[order], number[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    texts = np.add.reduceat(number, first, dtype=np.int64)
+    kept = texts >= FREQUENT
+    return pa.table({"shingle": values[first[kept]].astype(np.int64), "texts": texts[kept]})
+
+
+def frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
+    """Which upper bits belong to shingles that at least ``FREQUENT`` of all texts have.
+
+    Any choice gives right results; this one saves work.
+    """
+    counts = texts.select("text").mapInArrow(_shingle_counts(size), "part int, shingles array<int>, texts array<int>")
+    found = (counts.groupBy("part").applyInArrow(_frequent_of_group, "shingle long, texts long")
+             .orderBy(F.desc("texts"), "shingle").limit(MOST_FREQUENT).select("shingle"))
     frequent = np.zeros(1 << FREQUENT_BITS, bool)
-    values = found.toArrow()["shingle"].to_numpy().view(np.uint64)
-    frequent[(values >> np.uint64(64 - FREQUENT_BITS)).astype(np.int64)] = True
+    frequent[found.toArrow()["shingle"].to_numpy() >> (32 - FREQUENT_BITS)] = True
     return frequent
 
 
@@ -314,7 +348,7 @@ def join_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     texts = text_rows(docs, id_column, text_column)
     free = F.when(F.col("other").isNull() & F.col("n_shingles").isNull(), F.col("set_key"))
-    frequent = np.packbits(_frequent_shingles(texts, shingle_words)).tobytes()
+    frequent = np.packbits(frequent_shingles(texts, shingle_words)).tobytes()
     rows = stored(texts.mapInArrow(_signature_rows(shingle_words, percent, frequent),
                                    "signature long, set_key long, other long, n_shingles long")
                   .withColumn("least", F.min(free).over(Window.partitionBy("signature")))

@@ -2,9 +2,12 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from kestrel.llm.similarity_join import BLOCK_SETS, common_shingles, join_similar_texts, linked, signatures
+from kestrel.llm.similarity_join import (BLOCK_SETS, FREQUENT, FREQUENT_BITS, common_shingles, frequent_shingles,
+                                         join_similar_texts, linked, shingle_sets, signatures)
+from kestrel.llm.text import text_slices
 
 
 def shingles(text):
@@ -84,6 +87,13 @@ def test_linked_sets_share_a_signature():
             assert np.intersect1d(found[owner == 0], found[owner == 1]).size
 
 
+def test_frequent_shingles_are_counted_over_all_texts(documents):
+    texts = ["one passage of many texts"] * FREQUENT + ["another passage of fewer texts"] * (FREQUENT - 1)
+    found = frequent_shingles(documents([(i, f"{text} x{i}") for i, text in enumerate(texts)]), 4)
+    part, = text_slices(pa.array(["one passage of many texts"]))
+    assert np.flatnonzero(found).tolist() == sorted((shingle_sets(part, 4)[1] >> np.uint64(64 - FREQUENT_BITS)).tolist())
+
+
 def test_common_shingles_of_rare_and_widespread_ones():
     draw = np.random.default_rng(6)
     sets = [np.unique(np.concatenate([draw.integers(0, 20, 6), draw.integers(100, 900, 12)])).astype(np.uint64) for _ in range(400)]
