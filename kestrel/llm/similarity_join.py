@@ -13,6 +13,9 @@ Shingles of widespread passages would tie unrelated texts together.  Leaving a f
 out never adds differences, so sets sign without the shingles that very many texts have;
 only sets that have too little left sign in full as well.
 
+Nearly all signatures and shingles occur once, and all must be compared with all others.  So they travel packed: sorted, in
+one row for each group of equal leading bits.
+
 Sets that share signatures form candidate families.  The sets of a family are compared exactly,
 in blocks of bounded size, and the links found are closed into components.  Texts with equal
 sets are one class throughout, so copies cost nothing beyond their first row.
@@ -24,7 +27,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
@@ -37,18 +41,23 @@ BAND_RATIO = 2.0
 #: Shingles of at least FREQUENT texts are frequent, the first MOST_FREQUENT of them.
 FREQUENT = 128
 MOST_FREQUENT = 200_000
-#: They are counted by their upper 32 bits, in groups of equal upper COUNT_GROUP_BITS.
+#: They are counted by their upper COUNT_BITS, in groups of equal upper COUNT_GROUP_BITS.
+COUNT_BITS = 28
 COUNT_GROUP_BITS = 10
 FLUSH_SHINGLES = 1 << 22
 FREQUENT_BITS = 22
 FLUSH_SIGNATURES = 1 << 20
+#: Signatures meet in groups of equal upper SIGNATURE_GROUP_BITS, where the next SIGNATURE_BYTES tell them apart.
+SIGNATURE_GROUP_BITS = 12
+SIGNATURE_BYTES = 5
 #: A block of sets to compare holds about so many shingles and sets at most; two blocks meet in a task.
 BLOCK_SHINGLES = 1 << 16
 BLOCK_SETS = 1 << 11
 #: Shingles of more sets than this are compared by a matrix product, others pair by pair.
 WIDESPREAD = 48
 
-_ROWS = pa.schema([("signature", pa.int64()), ("set_key", pa.int64()), ("other", pa.int64()), ("n_shingles", pa.int64())])
+_LONGS = pa.list_(pa.int64())
+_ROWS = pa.schema([("part", pa.int32()), ("signatures", pa.binary()), ("set_keys", _LONGS), ("others", _LONGS), ("numbers", _LONGS)])
 
 
 def shingle_sets(part: TextSlice, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,30 +147,84 @@ def signatures(rows: np.ndarray, shingles: np.ndarray, count: int, percent: int,
     return np.concatenate(out_rows), np.concatenate(out)
 
 
-def _batch_rows(keys: list[np.ndarray], signed: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each distinct signature, and one for each pair of sets that meet in this batch."""
-    key, signature = np.concatenate(keys), np.concatenate(signed)
+def _one_row(set_keys: np.ndarray, others: pa.Array, numbers: pa.Array) -> pa.RecordBatch:
+    """Rows of (set_key, other, n_shingles) that need not meet any others, packed into one of any group."""
+    # any number spreads these rows over the groups; copies of one text differ by identifier
+    spread = mix(np.array([set_keys.sum() + others.fill_null(0).to_numpy().view(np.uint64).sum()]))
+    part = int(spread[0] >> np.uint64(64 - SIGNATURE_GROUP_BITS))
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(set_keys)], pa.int32()), values)
+             for values in (pa.array(set_keys.view(np.int64)), others, numbers)]
+    return pa.record_batch([pa.array([part], pa.int32()), pa.nulls(1, pa.binary()), *lists], schema=_ROWS)
+
+
+def _batch_rows(keys: list[np.ndarray], signed: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The distinct signatures with one set each, a row for each group, and the pairs of sets that meet in this batch."""
+    key, signature = np.concatenate(keys), np.concatenate(signed) >> np.uint64(64 - SIGNATURE_GROUP_BITS - 8 * SIGNATURE_BYTES)
     order = np.lexsort((key, signature))
     key, signature = key[order], signature[order]
     new = np.ones(len(key), bool)
     new[1:] = signature[1:] != signature[:-1]
     least = key[np.flatnonzero(new)[np.cumsum(new) - 1]]
     met = np.unique(np.stack([key[key != least], least[key != least]]), axis=1)
-    spread = mix(met[0] + np.uint64(7) * met[1])
-    return pa.record_batch([
-        pa.array(np.concatenate([signature[new], spread]).view(np.int64)),
-        pa.array(np.concatenate([key[new], met[0]]).view(np.int64)),
-        pa.array(np.concatenate([key[new], met[1]]).view(np.int64), mask=np.arange(new.sum() + met.shape[1]) < new.sum()),
-        pa.nulls(int(new.sum()) + met.shape[1], pa.int64())], schema=_ROWS)
+    if met.size:
+        yield _one_row(met[0], pa.array(met[1].view(np.int64)), pa.nulls(met.shape[1], pa.int64()))
+    key, signature = key[new], signature[new]
+    groups, first = np.unique(signature >> np.uint64(8 * SIGNATURE_BYTES), return_index=True)
+    ends = np.append(first, len(key)).astype(np.int32)
+    packed = signature.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SIGNATURE_BYTES].tobytes()
+    count = len(groups)
+    yield pa.record_batch([
+        pa.array(groups.astype(np.int32)),
+        pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(ends * np.int32(SIGNATURE_BYTES)), pa.py_buffer(packed)]),
+        pa.ListArray.from_arrays(pa.array(ends), pa.array(key.view(np.int64))),
+        pa.nulls(count, _LONGS), pa.nulls(count, _LONGS)], schema=_ROWS)
+
+
+def _met_in_group(table: pa.Table) -> pa.Table:
+    """The rows that were packed for no meeting, and each set with the smallest one that has a signature of it."""
+    alone = pc.is_null(table["signatures"])
+    rest, table = table.filter(alone), table.filter(pc.invert(alone))
+    packed = np.frombuffer(b"".join(table["signatures"].to_pylist()), np.uint8).reshape(-1, SIGNATURE_BYTES)
+    signature = np.zeros((len(packed), 8), np.uint8)
+    signature[:, :SIGNATURE_BYTES] = packed
+    signature, key = signature.view("<u8").ravel(), pc.list_flatten(table["set_keys"]).to_numpy()
+    order = np.lexsort((key, signature))
+    key, signature = key[order], signature[order]
+    first = np.flatnonzero(np.append(True, signature[1:] != signature[:-1])[:len(key)])
+    least = np.repeat(key[first], np.diff(np.append(first, len(key))))
+    met = np.unique(np.stack([key[key != least], least[key != least]]), axis=1)
+    made = pa.table({"set_key": met[0], "other": met[1], "n_shingles": pa.nulls(met.shape[1], pa.int64())})
+    return pa.concat_tables([made, pa.table([pc.list_flatten(rest[name]) for name in ("set_keys", "others", "numbers")],
+                                            names=made.schema.names)])
+
+
+def packed_steps(values: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending runs of integers as the steps between them, and where each run ends; ``ends`` begins with 0.
+
+    A step takes one byte, and one more of 255 for each 255 in it.
+    """
+    before = np.append(0, values[:-1])
+    before[ends[:-1]] = 0
+    steps = values - before
+    places = np.append(0, np.cumsum(steps // 255 + 1))
+    packed = np.full(places[-1], 255, np.uint8)
+    packed[places[1:] - 1] = steps % 255
+    return packed, places[ends]
+
+
+def unpacked_steps(packed: bytes) -> np.ndarray:
+    """The run of integers behind one run of ``packed_steps``."""
+    steps = np.frombuffer(packed, np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
 
 
 def _count_rows(waiting: list[np.ndarray]) -> pa.RecordBatch:
-    """Distinct values and the number of texts with each, one row for each group of values."""
-    values, number = np.unique(np.concatenate(waiting), return_counts=True)
-    groups, first = np.unique(values >> np.uint32(32 - COUNT_GROUP_BITS), return_index=True)
-    ends = pa.array(np.append(first, len(values)).astype(np.int32))
-    return pa.record_batch([pa.array(groups.astype(np.int32)), pa.ListArray.from_arrays(ends, pa.array(values.view(np.int32))),
-                            pa.ListArray.from_arrays(ends, pa.array(number.astype(np.int32)))], names=["part", "shingles", "texts"])
+    """All values, as often as they occur, one row for each group of them."""
+    values = np.sort(np.concatenate(waiting)).astype(np.int64)
+    groups, first = np.unique(values >> (COUNT_BITS - COUNT_GROUP_BITS), return_index=True)
+    packed, ends = packed_steps(values & ((1 << (COUNT_BITS - COUNT_GROUP_BITS)) - 1), np.append(first, len(values)))
+    rows = pa.Array.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)])
+    return pa.record_batch([pa.array(groups.astype(np.int32)), rows], names=["part", "shingles"])
 
 
 def _shingle_counts(size: int):
@@ -170,7 +233,7 @@ def _shingle_counts(size: int):
         for batch in batches:
             for part in text_slices(batch.column(0)):
                 _, shingles = shingle_sets(part, size)
-                waiting.append((shingles >> np.uint64(32)).astype(np.uint32))
+                waiting.append((shingles >> np.uint64(64 - COUNT_BITS)).astype(np.uint32))
                 held += len(shingles)
                 if held >= FLUSH_SHINGLES:
                     yield _count_rows(waiting)
@@ -182,14 +245,10 @@ def _shingle_counts(size: int):
 
 
 def _frequent_of_group(table: pa.Table) -> pa.Table:
-    values = table["shingles"].combine_chunks().flatten().to_numpy().view(np.uint32)
-    number = table["texts"].combine_chunks().flatten().to_numpy()
-    order = np.argsort(values)
-    values, number = values[order], number[order]
-    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-    texts = np.add.reduceat(number, first, dtype=np.int64)
-    kept = texts >= FREQUENT
-    return pa.table({"shingle": values[first[kept]].astype(np.int64), "texts": texts[kept]})
+    values = np.concatenate([unpacked_steps(row) for row in table["shingles"].to_pylist()])
+    values, texts = np.unique(values, return_counts=True)
+    group = table["part"][0].as_py() << (COUNT_BITS - COUNT_GROUP_BITS)
+    return pa.table({"shingle": values[texts >= FREQUENT] + group, "texts": texts[texts >= FREQUENT]})
 
 
 def frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
@@ -197,11 +256,11 @@ def frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
 
     Any choice gives right results; this one saves work.
     """
-    counts = texts.select("text").mapInArrow(_shingle_counts(size), "part int, shingles array<int>, texts array<int>")
+    counts = texts.select("text").mapInArrow(_shingle_counts(size), "part int, shingles binary")
     found = (counts.groupBy("part").applyInArrow(_frequent_of_group, "shingle long, texts long")
              .orderBy(F.desc("texts"), "shingle").limit(MOST_FREQUENT).select("shingle"))
     frequent = np.zeros(1 << FREQUENT_BITS, bool)
-    frequent[found.toArrow()["shingle"].to_numpy() >> (32 - FREQUENT_BITS)] = True
+    frequent[found.toArrow()["shingle"].to_numpy() >> (COUNT_BITS - FREQUENT_BITS)] = True
     return frequent
 
 
@@ -231,10 +290,7 @@ def _signature_rows(size: int, percent: int, packed: bytes):
                 rows, shingles = shingle_sets(part, size)
                 numbers = np.bincount(rows, minlength=len(part))
                 set_keys = set_names(rows, shingles, len(part))
-                # any number spreads these rows over the tasks
-                spread = mix(set_keys + np.arange(len(part), dtype=np.uint64))
-                yield pa.record_batch([pa.array(spread.view(np.int64)), pa.array(set_keys.view(np.int64)), ids.slice(part.first_row, len(part)),
-                                       pa.array(numbers.astype(np.int64))], schema=_ROWS)
+                yield _one_row(set_keys, ids.slice(part.first_row, len(part)), pa.array(numbers.astype(np.int64)))
                 _, once = np.unique(set_keys, return_index=True)
                 chosen = np.zeros(len(part), bool)
                 chosen[once] = True
@@ -244,10 +300,10 @@ def _signature_rows(size: int, percent: int, packed: bytes):
                 signed.append(found)
                 waiting += len(found)
                 if waiting >= FLUSH_SIGNATURES:
-                    yield _batch_rows(keys, signed)
+                    yield from _batch_rows(keys, signed)
                     keys, signed, waiting = [], [], 0
         if waiting:
-            yield _batch_rows(keys, signed)
+            yield from _batch_rows(keys, signed)
 
     return run
 
@@ -347,19 +403,15 @@ def join_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
     reached has one.  Other columns are ignored.
     """
     texts = text_rows(docs, id_column, text_column)
-    free = F.when(F.col("other").isNull() & F.col("n_shingles").isNull(), F.col("set_key"))
     frequent = np.packbits(frequent_shingles(texts, shingle_words)).tobytes()
     rows = stored(texts.mapInArrow(_signature_rows(shingle_words, percent, frequent),
-                                   "signature long, set_key long, other long, n_shingles long")
-                  .withColumn("least", F.min(free).over(Window.partitionBy("signature")))
-                  .filter("other is not null or n_shingles is not null or set_key != least").drop("signature"), "signatures")
+                                   "part int, signatures binary, set_keys array<long>, others array<long>, numbers array<long>")
+                  .groupBy("part").applyInArrow(_met_in_group, "set_key long, other long, n_shingles long"), "signatures")
     members = rows.filter("n_shingles is not null").select("set_key", F.col("other").alias("doc_id"), "n_shingles")
     classes = (members.filter("n_shingles > 0").groupBy("set_key")
                .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n")))
 
-    met = rows.filter("n_shingles is null").select(
-        F.col("set_key").alias("a"), F.coalesce("other", "least").alias("b"))
-    families = connected_components(met)
+    families = connected_components(rows.filter("n_shingles is null").select(F.col("set_key").alias("a"), F.col("other").alias("b")))
     families = families.unionAll(families.select("component", "component").distinct())
     candidates = stored(classes.join(families.withColumnRenamed("node", "set_key"), "set_key"), "families")
     blocks = candidates.groupBy("component").agg(

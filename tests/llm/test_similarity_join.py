@@ -5,8 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kestrel.llm.similarity_join import (BLOCK_SETS, FREQUENT, FREQUENT_BITS, common_shingles, frequent_shingles,
-                                         join_similar_texts, linked, shingle_sets, signatures)
+from kestrel.llm.similarity_join import (BLOCK_SETS, FREQUENT, FREQUENT_BITS, _shingle_counts, _signature_rows, common_shingles,
+                                         frequent_shingles, join_similar_texts, linked, packed_steps, shingle_sets,
+                                         signatures, unpacked_steps)
 from kestrel.llm.text import text_slices
 
 
@@ -94,6 +95,24 @@ def test_frequent_shingles_are_counted_over_all_texts(documents):
     assert np.flatnonzero(found).tolist() == sorted((shingle_sets(part, 4)[1] >> np.uint64(64 - FREQUENT_BITS)).tolist())
 
 
+def test_signatures_and_counts_travel_packed():
+    draw = np.random.default_rng(8)
+    texts = pa.array([" ".join(map(str, draw.integers(0, 1 << 40, 600))) for _ in range(6000)])
+    shingles = 6000 * 597
+    counted = sum(batch.nbytes for batch in _shingle_counts(4)([pa.record_batch([texts], names=["text"])]))
+    assert counted < 1.2 * shingles
+    rows = _signature_rows(4, 85, np.zeros(1 << (FREQUENT_BITS - 3), np.uint8).tobytes())
+    signed = [batch for batch in rows([pa.record_batch([pa.array(range(6000)), texts], names=["doc_id", "text"])])
+              if batch["signatures"].null_count == 0]
+    assert sum(b.nbytes for b in signed) < 14 * sum(len(b["set_keys"].flatten()) for b in signed)
+
+
+def test_packed_steps_give_the_same_runs():
+    runs = [[0, 0, 254, 255, 765, 765], [1 << 18], [3, 4], [510]]
+    packed, ends = packed_steps(np.concatenate(runs), np.cumsum([0] + [len(run) for run in runs]))
+    assert [unpacked_steps(packed[a:b].tobytes()).tolist() for a, b in zip(ends[:-1], ends[1:])] == runs
+
+
 def test_common_shingles_of_rare_and_widespread_ones():
     draw = np.random.default_rng(6)
     sets = [np.unique(np.concatenate([draw.integers(0, 20, 6), draw.integers(100, 900, 12)])).astype(np.uint64) for _ in range(400)]
